@@ -73,13 +73,14 @@ def revenue_cube(fact_purchases: DataFrame) -> DataFrame:
     """Revenue for every subset of (month, genre, country), currency always kept.
 
     ``GROUP BY currency, CUBE(...)`` yields the eight grouping sets in one Expand and one
-    aggregation; ``level`` is the grouping id (4 = month rolled up, 2 = genre, 1 = country).
+    aggregation; ``level`` adds 4 when the month is rolled up, 2 for genre and 1 for country.
     """
     spark = fact_purchases.sparkSession
     return spark.sql(
         """
         SELECT year_month, genre_name, user_country, currency,
-               CAST(grouping_id(year_month, genre_name, user_country) AS INT) AS level,
+               CAST(4 * grouping(year_month) + 2 * grouping(genre_name) + grouping(user_country)
+                    AS INT) AS level,
                count(1) AS purchases,
                CAST(sum(price_paid) AS DECIMAL(22,2)) AS revenue
         FROM {fact}

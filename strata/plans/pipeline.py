@@ -25,6 +25,7 @@ from strata.tables import BY_NAME, DIMENSIONS, FACTS, MARTS
 
 STEPS = ("raw", "mart", "all")
 LOOKBACK = dt.timedelta(days=7)
+ALL_HISTORY = "all"  # a cut-off before every event: the initial (or a complete re-) load
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
@@ -40,7 +41,11 @@ MONTH_ROWS_SCHEMA = T.StructType([
 ])
 
 
-def resolve_since(since: dt.datetime | str | None, run_ts: dt.datetime) -> dt.datetime:
+def resolve_since(since: dt.datetime | str | None, run_ts: dt.datetime) -> dt.datetime | None:
+    """The inclusive cut-off: the given ISO time, ``ALL_HISTORY`` (None: every timed row), or
+    by default seven days before the run."""
+    if since == ALL_HISTORY:
+        return None
     return as_utc(since) if since is not None else run_ts - LOOKBACK
 
 
