@@ -184,8 +184,8 @@ def reviews_by_game(fact_reviews: DataFrame) -> DataFrame:
     return fact_reviews.groupBy("game_id", "game_title").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("rating").alias("mean_rating"),
-        (F.count(F.when(F.col("is_positive") == 1, True))
-         / F.count("is_positive")).alias("positive_share"))
+        F.when(F.count("is_positive") > 0, F.count(F.when(F.col("is_positive") == 1, True))
+               / F.count("is_positive")).alias("positive_share"))
 
 
 def rank_in_genre(fact_reviews: DataFrame, min_reviews: int = 5) -> DataFrame:

@@ -18,9 +18,9 @@ developers_cur AS (
            row_number() OVER (PARTITION BY lower(id) ORDER BY name, country, founded_at) AS rn
     FROM developers) WHERE rn = 1),
 games_cur AS (
-  SELECT id, title, developer_id, genre_id, platform FROM (
-    SELECT lower(id) AS id, title, lower(developer_id) AS developer_id, genre_id,
-           coalesce(platform, []::VARCHAR[]) AS platform,
+  SELECT id, title, developer_id, genre_id, price, platform, is_active FROM (
+    SELECT lower(id) AS id, title, lower(developer_id) AS developer_id, genre_id, price,
+           coalesce(platform, []::VARCHAR[]) AS platform, is_active::INT AS is_active,
            row_number() OVER (PARTITION BY lower(id)
                               ORDER BY updated_at DESC NULLS LAST, title, lower(developer_id),
                                        genre_id, price, coalesce(platform, []::VARCHAR[]),

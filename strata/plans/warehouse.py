@@ -138,6 +138,13 @@ class Warehouse:
         n = self.append_raw(spec, ingest.stamp(self.read_tmp(spec), run_ts), load_id)
         return TableLoad(spec.name, load_id, staged, n)
 
+    def table_rows(self, layer: str, spec: TableSpec) -> int:
+        """Rows currently held by ``tmp.<table>`` or ``raw.<table>`` (0 if never written)."""
+        if layer == "tmp":
+            df = self._read(self.tmp_path(spec.name), staged_schema(spec))
+            return 0 if df is None else df.count()
+        return self.read_raw(spec).count()
+
     # ---- mart
     def write_mart(self, mart: str, df: DataFrame, run_ts: dt.datetime) -> str:
         """Write a full rebuild as a new version, then make it current. Returns the version."""
