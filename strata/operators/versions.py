@@ -16,17 +16,17 @@ from strata.tables import GAME_SESSIONS, GAMES, LOADED_AT
 
 # Preferred order inside one load, before the remaining columns break any tie deterministically.
 _WITHIN_LOAD = {
-    GAME_SESSIONS.name: [F.col("ended_at").desc_nulls_last()],
-    GAMES.name: [F.col("updated_at").desc_nulls_last()],
+    GAME_SESSIONS.name: "ended_at",
+    GAMES.name: "updated_at",
 }
 
 
 def version_order(df: DataFrame, table: str | None = None, stamp: str = LOADED_AT) -> list[Column]:
     """Latest load first, then the table's own preference, then every other column."""
     first = [F.col(stamp).desc_nulls_last()] if stamp in df.columns else []
-    preferred = _WITHIN_LOAD.get(table or "", [])
-    named = {stamp, "id"} | ({"ended_at"} if table == GAME_SESSIONS.name else set()) \
-        | ({"updated_at"} if table == GAMES.name else set())
+    within = _WITHIN_LOAD.get(table or "")
+    preferred = [F.col(within).desc_nulls_last()] if within else []
+    named = {stamp, "id"} | ({within} if within else set())
     rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in named]
     return first + preferred + rest
 
