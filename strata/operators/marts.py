@@ -72,11 +72,13 @@ def _dimensions(current: dict[str, DataFrame], policy: JoinPolicy) -> tuple[Data
     return cached
 
 
-def _enrich(fact: DataFrame, current: dict[str, DataFrame], with_developer: bool,
+def _enrich(fact: DataFrame, table: str, current: dict[str, DataFrame], with_developer: bool,
             policy: JoinPolicy) -> DataFrame:
+    """Add user and game attributes; hot keys are looked for in the fact's uncollapsed input."""
     users, games = _dimensions(current, policy)
-    out = lookup(fact, users, "user_id", policy=policy)
-    out = lookup(out, games, "game_id", policy=policy)
+    keys = getattr(current, "bound", lambda name: current[name])(table)
+    out = lookup(fact, users, "user_id", policy=policy, key_source=keys)
+    out = lookup(out, games, "game_id", policy=policy, key_source=keys)
     return out if with_developer else out.drop("developer_name")
 
 
@@ -85,7 +87,7 @@ def build_fact_purchases(current: dict[str, DataFrame], run_ts: dt.datetime,
     """One row per current purchase id with date, month, country, title, genre, developer, platforms."""
     p = current["purchases"].select("user_id", "game_id", "price_paid", "discount_pct", "currency",
                                     "purchased_at")
-    e = _enrich(p, current, True, policy)
+    e = _enrich(p, "purchases", current, True, policy)
     out = e.select(
         C.event_date("purchased_at").alias("purchase_date"),
         C.year_month("purchased_at").alias("year_month"),
@@ -106,7 +108,7 @@ def build_fact_reviews(current: dict[str, DataFrame], run_ts: dt.datetime,
                        policy: JoinPolicy = JoinPolicy()) -> DataFrame:
     """One row per current review id; the game comes before the user in this mart."""
     r = current["reviews"].select("user_id", "game_id", "rating", "is_positive", "created_at")
-    e = _enrich(r, current, False, policy)
+    e = _enrich(r, "reviews", current, False, policy)
     out = e.select(
         C.event_date("created_at").alias("review_date"),
         "game_id",
@@ -124,7 +126,7 @@ def build_fact_sessions(current: dict[str, DataFrame], run_ts: dt.datetime,
                         policy: JoinPolicy = JoinPolicy()) -> DataFrame:
     """One row per current session id; a session belongs wholly to the day and month it started."""
     s = current["game_sessions"].select("user_id", "game_id", "started_at", "duration_min")
-    e = _enrich(s, current, False, policy)
+    e = _enrich(s, "game_sessions", current, False, policy)
     out = e.select(
         C.event_date("started_at").alias("session_date"),
         C.year_month("started_at").alias("year_month"),
