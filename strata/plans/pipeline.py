@@ -144,6 +144,22 @@ def full_run(spark: SparkSession, source_dir: str, step: str = "all",
     return run(spark, source_dir, _warehouse(spark, warehouse).root, step, since, run_ts)
 
 
+def compact(spark: SparkSession, warehouse: str, tables: tuple[str, ...] | None = None) -> DataFrame:
+    """Compact raw tables (all by default): one current-version load each, older loads pruned.
+
+    Dimension snapshots make raw grow by a full copy per run; compacting now and then keeps the
+    mart stage's version collapse proportional to the data, not to the number of runs.
+    """
+    use_utc(spark)
+    wh = Warehouse(spark, warehouse)
+    done = []
+    for name in tables or tuple(BY_NAME):
+        spec = BY_NAME[name]
+        load_id = wh.compact_raw(spec)
+        done.append((name, load_id, wh.read_raw(spec).count()))
+    return spark.createDataFrame(done, "table_name string, load_id string, rows bigint")
+
+
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="strata", description="Load shop extracts into the warehouse.")
     parser.add_argument("--step", choices=STEPS, default="all")

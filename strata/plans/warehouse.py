@@ -44,6 +44,12 @@ REGISTRY_SCHEMA = T.StructType([
 ])
 
 
+COMPACTIONS_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("load_id", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -83,6 +89,10 @@ class Warehouse:
     def registry_path(self) -> str:
         return f"{self.root}/mart_versions"
 
+    @property
+    def compactions_path(self) -> str:
+        return f"{self.root}/raw_compactions"
+
     # ---- helpers
     def _read(self, path: str, schema: T.StructType, base: bool = False) -> DataFrame | None:
         """Read a folder with a declared schema, or None when nothing has been written there yet."""
@@ -117,12 +127,44 @@ class Warehouse:
         return self._count(path, spec.raw)
 
     def read_raw(self, spec: TableSpec, with_load_id: bool = False) -> DataFrame:
+        """All loads of ``raw.<table>`` that still matter.
+
+        After a compaction, loads older than it are left on disk but pruned by a filter on the
+        ``_load_id`` partition column, so their files are never read again.
+        """
         schema = T.StructType(spec.raw.fields + [T.StructField(LOAD_ID, T.StringType())])
         df = self._read(self.raw_path(spec.name), schema, base=True)
         if df is None:
             df = self.spark.createDataFrame([], schema)
+        since = self.last_compaction(spec.name)
+        if since is not None:
+            df = df.where(F.col(LOAD_ID) >= F.lit(since))
         return df if with_load_id else df.drop(LOAD_ID)
 
+    def last_compaction(self, table: str) -> str | None:
+        reg = self._read(self.compactions_path, COMPACTIONS_SCHEMA)
+        if reg is None:
+            return None
+        row = reg.where(F.col("table_name") == table).agg(F.max("load_id")).first()
+        return row[0] if row else None
+
+    def compact_raw(self, spec: TableSpec) -> str:
+        """Write the current version of every key as one new load, and prune older loads from reads.
+
+        Rows keep their own ``_loaded_at``, so version order and every mart stay exactly the same;
+        later loads keep winning over compacted rows. Nothing is deleted. The compacted load sorts
+        after every existing load, so runs must keep increasing ``run_ts``, as they do.
+        """
+        from strata.operators.versions import latest_by_key
+
+        raw = self.read_raw(spec, with_load_id=True)
+        newest = raw.agg(F.max(LOAD_ID)).first()[0] or "0"
+        load_id = f"{newest}-compacted"
+        self.append_raw(spec, latest_by_key(raw.drop(LOAD_ID), spec.name), load_id)
+        self.spark.createDataFrame([(spec.name, load_id, utc_now())], COMPACTIONS_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.compactions_path)
+        return load_id
+
     def read_raw_load(self, spec: TableSpec, load_id: str) -> DataFrame:
         return self.spark.read.schema(spec.raw).parquet(self.raw_load_path(spec.name, load_id))
 

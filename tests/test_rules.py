@@ -206,3 +206,24 @@ def test_serial_numbers_follow_binary_order(spark):
     new = spark.createDataFrame([("Zed", "Z"), ("alpha", "a-2"), ("Beta", "B")], "name string, slug string")
     got = [tuple(r) for r in quality.assign_serial(cur, new).collect()]
     assert got == [(3, "A", "a"), (7, "B", "b"), (8, "Beta", "B"), (9, "Zed", "Z"), (10, "alpha", "a-2")]
+
+
+def test_compaction_keeps_marts_and_prunes_old_loads(spark, scratch):
+    folder = write_extracts(spark, f"{scratch}/src", shop())
+    root = f"{scratch}/wh"
+    for day in range(3):
+        pipeline.run(spark, folder, root, "raw", "2024-01-01", RUN + dt.timedelta(days=day))
+    wh = Warehouse(spark, root)
+    before = {name: sorted(map(tuple, pipeline.current_raw(wh)[name].collect()), key=repr)
+              for name in ("users", "purchases", "game_sessions")}
+    pipeline.compact(spark, root)
+    after = pipeline.current_raw(Warehouse(spark, root))
+    for name, rows in before.items():
+        assert sorted(map(tuple, after[name].collect()), key=repr) == rows
+    users = Warehouse(spark, root).read_raw(BY_NAME["users"])
+    assert users.count() == 2  # one compacted copy instead of three snapshots
+    plan = users._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "_load_id" in plan.split("PartitionFilters")[1][:200]
+    pipeline.run(spark, folder, root, "all", "2024-01-01", RUN + dt.timedelta(days=5))
+    assert Warehouse(spark, root).read_raw(BY_NAME["users"]).count() == 4
+    assert Warehouse(spark, root).read_mart("fact_purchases").count() == 3
