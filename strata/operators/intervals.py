@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import columns as C
-from strata.plans.views import FullLoad
+from strata.plans.views import FullLoad, marts_of
 from strata.session import as_utc
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 31, 20, 0, 0, tzinfo=dt.timezone.utc)
@@ -90,13 +90,14 @@ def overlapping_pairs(sessions: DataFrame) -> DataFrame:
 
 
 def open_sessions_as_of(spark: SparkSession, source_dir: str,
-                        as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    return running_at(FullLoad(spark, source_dir).current["game_sessions"], as_utc(as_of))
+                        as_of: dt.datetime | str = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    return running_at(marts_of(spark, source_dir, warehouse).current["game_sessions"], as_utc(as_of))
 
 
-def concurrent_players_peak(spark: SparkSession, source_dir: str) -> DataFrame:
-    return peak_concurrency(FullLoad(spark, source_dir).current["game_sessions"])
+def concurrent_players_peak(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return peak_concurrency(marts_of(spark, source_dir, warehouse).current["game_sessions"])
 
 
-def overlapping_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return overlapping_pairs(FullLoad(spark, source_dir).current["game_sessions"])
+def overlapping_user_sessions(spark: SparkSession, source_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
+    return overlapping_pairs(marts_of(spark, source_dir, warehouse).current["game_sessions"])

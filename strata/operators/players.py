@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import columns as C
 from strata.operators.joins import fits_broadcast
-from strata.plans.views import FullLoad
+from strata.plans.views import FullLoad, marts_of
 
 # ---- sessions mart
 
@@ -218,77 +218,79 @@ def session_minutes_of(sessions: DataFrame) -> DataFrame:
 # ---- jobs over the extracts of one export folder
 
 
-def daily_active_players(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_active(FullLoad(spark, source_dir).fact_sessions)
+def daily_active_players(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return daily_active(marts_of(spark, source_dir, warehouse).fact_sessions)
 
 
-def monthly_active_players(spark: SparkSession, source_dir: str) -> DataFrame:
-    fl = FullLoad(spark, source_dir)
+def monthly_active_players(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    fl = marts_of(spark, source_dir, warehouse)
     return monthly_active(fl.fact_sessions, fl.fact_purchases)
 
 
-def country_playtime(spark: SparkSession, source_dir: str) -> DataFrame:
-    return playtime_by_country(FullLoad(spark, source_dir).fact_sessions)
+def country_playtime(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return playtime_by_country(marts_of(spark, source_dir, warehouse).fact_sessions)
 
 
-def genre_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return genre_share(FullLoad(spark, source_dir).fact_sessions)
+def genre_share_by_month(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return genre_share(marts_of(spark, source_dir, warehouse).fact_sessions)
 
 
-def report_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sessions_by_game(FullLoad(spark, source_dir).fact_sessions)
+def report_sessions(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return sessions_by_game(marts_of(spark, source_dir, warehouse).fact_sessions)
 
 
-def player_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retention_cohorts(FullLoad(spark, source_dir).fact_sessions)
+def player_retention_cohorts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return retention_cohorts(marts_of(spark, source_dir, warehouse).fact_sessions)
 
 
-def longest_play_streak(spark: SparkSession, source_dir: str) -> DataFrame:
-    return longest_streak(FullLoad(spark, source_dir).fact_sessions)
+def longest_play_streak(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return longest_streak(marts_of(spark, source_dir, warehouse).fact_sessions)
 
 
-def session_hour_of_week(spark: SparkSession, source_dir: str) -> DataFrame:
-    return start_slots(FullLoad(spark, source_dir).current["game_sessions"])
+def session_hour_of_week(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return start_slots(marts_of(spark, source_dir, warehouse).current["game_sessions"])
 
 
-def first_purchase_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_purchases(FullLoad(spark, source_dir).current["purchases"])
+def first_purchase_per_user(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return first_purchases(marts_of(spark, source_dir, warehouse).current["purchases"])
 
 
-def purchase_to_review_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    cur = FullLoad(spark, source_dir).current
+def purchase_to_review_lag(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    cur = marts_of(spark, source_dir, warehouse).current
     return review_lag(cur["purchases"], cur["reviews"])
 
 
-def players_without_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    cur = FullLoad(spark, source_dir).current
+def players_without_purchase(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    cur = marts_of(spark, source_dir, warehouse).current
     return players_without_purchases(cur["game_sessions"], cur["purchases"])
 
 
-def inactive_game_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    cur = FullLoad(spark, source_dir).current
+def inactive_game_sales(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    cur = marts_of(spark, source_dir, warehouse).current
     return inactive_sales(cur["games"], cur["purchases"])
 
 
-def developer_catalog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    cur = FullLoad(spark, source_dir).current
+def developer_catalog_summary(spark: SparkSession, source_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
+    cur = marts_of(spark, source_dir, warehouse).current
     return developer_catalog(cur["games"], cur["developers"])
 
 
-def games_per_platform(spark: SparkSession, source_dir: str) -> DataFrame:
-    return platform_coverage(FullLoad(spark, source_dir).current["games"])
+def games_per_platform(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return platform_coverage(marts_of(spark, source_dir, warehouse).current["games"])
 
 
-def rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ratings_histogram(FullLoad(spark, source_dir).fact_reviews)
+def rating_histogram(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return ratings_histogram(marts_of(spark, source_dir, warehouse).fact_reviews)
 
 
-def report_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reviews_by_game(FullLoad(spark, source_dir).fact_reviews)
+def report_reviews(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reviews_by_game(marts_of(spark, source_dir, warehouse).fact_reviews)
 
 
-def game_rank_in_genre(spark: SparkSession, source_dir: str, min_reviews: int = 5) -> DataFrame:
-    return rank_in_genre(FullLoad(spark, source_dir).fact_reviews, min_reviews)
+def game_rank_in_genre(spark: SparkSession, source_dir: str, min_reviews: int = 5,
+                       warehouse: str | None = None) -> DataFrame:
+    return rank_in_genre(marts_of(spark, source_dir, warehouse).fact_reviews, min_reviews)
 
 
 def month_key(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import columns as C
-from strata.plans.views import FullLoad
+from strata.plans.views import FullLoad, marts_of
 
 
 def _amounts(df: DataFrame, *keys: str) -> DataFrame:
@@ -123,38 +123,42 @@ def purchases_on_platform(fact_purchases: DataFrame, platform: str = "windows")
 
 # ---- jobs over the extracts of one export folder
 
-def report_sales_month_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_sales_month_genre(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Monthly purchases and exact revenue by genre and currency: the flagship sales report."""
-    return sales_by_month_genre(FullLoad(spark, source_dir).fact_purchases)
+    return sales_by_month_genre(marts_of(spark, source_dir, warehouse).fact_purchases)
 
 
-def report_sales_by_developer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_developer(FullLoad(spark, source_dir).fact_purchases)
+def report_sales_by_developer(spark: SparkSession, source_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
+    return sales_by_developer(marts_of(spark, source_dir, warehouse).fact_purchases)
 
 
-def report_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_country(FullLoad(spark, source_dir).fact_purchases)
+def report_sales_by_country(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return sales_by_country(marts_of(spark, source_dir, warehouse).fact_purchases)
 
 
-def purchases_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_platform(FullLoad(spark, source_dir).fact_purchases)
+def purchases_by_platform(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return sales_by_platform(marts_of(spark, source_dir, warehouse).fact_purchases)
 
 
-def discount_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_discount_band(FullLoad(spark, source_dir).fact_purchases)
+def discount_band_revenue(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return sales_by_discount_band(marts_of(spark, source_dir, warehouse).fact_purchases)
 
 
-def arppu_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return paying_users_by_month(FullLoad(spark, source_dir).fact_purchases)
+def arppu_by_month(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return paying_users_by_month(marts_of(spark, source_dir, warehouse).fact_purchases)
 
 
-def revenue_cube_month_genre_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_cube(FullLoad(spark, source_dir).fact_purchases)
+def revenue_cube_month_genre_country(spark: SparkSession, source_dir: str,
+                                     warehouse: str | None = None) -> DataFrame:
+    return revenue_cube(marts_of(spark, source_dir, warehouse).fact_purchases)
 
 
-def revenue_running_total_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_running_total(FullLoad(spark, source_dir).fact_purchases)
+def revenue_running_total_report(spark: SparkSession, source_dir: str,
+                                 warehouse: str | None = None) -> DataFrame:
+    return revenue_running_total(marts_of(spark, source_dir, warehouse).fact_purchases)
 
 
-def top_games_by_revenue_report(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return top_games_by_revenue(FullLoad(spark, source_dir).fact_purchases, k)
+def top_games_by_revenue_report(spark: SparkSession, source_dir: str, k: int = 10,
+                                warehouse: str | None = None) -> DataFrame:
+    return top_games_by_revenue(marts_of(spark, source_dir, warehouse).fact_purchases, k)

@@ -16,11 +16,10 @@ from pyspark.sql import types as T
 
 from strata.operators.marts import BUILDERS
 from strata.operators.joins import JoinPolicy
-from strata.operators.versions import latest_by_key
 from strata.plans.warehouse import Warehouse
 from strata.session import as_utc, new_scratch_path, use_utc, utc_now
 from strata.sources.files import Extracts
-from strata.plans.views import LazyTables
+from strata.plans.views import current_of
 from strata.tables import BY_NAME, DIMENSIONS, FACTS, MARTS
 
 STEPS = ("raw", "mart", "all")
@@ -63,8 +62,7 @@ def raw_stage(spark: SparkSession, extracts: Extracts, wh: Warehouse, since: dt.
 
 def current_raw(wh: Warehouse) -> dict[str, DataFrame]:
     """Every raw table collapsed to its current version per id, each built on first use."""
-    raw = LazyTables(lambda name: wh.read_raw(BY_NAME[name]))
-    return LazyTables(lambda name: latest_by_key(raw[name], name), bounds=raw)
+    return current_of(wh)
 
 
 def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPolicy()) -> dict[str, str]:

@@ -78,3 +78,45 @@ class FullLoad:
     @property
     def fact_sessions(self) -> DataFrame:
         return self.mart("fact_sessions")
+
+
+class StoredMarts:
+    """The same tables read from a built warehouse: current marts and raw collapsed per key."""
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        from strata.plans.warehouse import Warehouse
+
+        use_utc(spark)
+        self.spark = spark
+        self.warehouse = Warehouse(spark, warehouse)
+
+    @cached_property
+    def current(self) -> "LazyTables":
+        return current_of(self.warehouse)
+
+    def mart(self, name: str) -> DataFrame:
+        return self.warehouse.read_mart(name)
+
+    @property
+    def fact_purchases(self) -> DataFrame:
+        return self.mart("fact_purchases")
+
+    @property
+    def fact_reviews(self) -> DataFrame:
+        return self.mart("fact_reviews")
+
+    @property
+    def fact_sessions(self) -> DataFrame:
+        return self.mart("fact_sessions")
+
+
+def current_of(wh) -> "LazyTables":
+    """Every raw table of a warehouse collapsed to its current version per id, built on first use."""
+    raw = LazyTables(lambda name: wh.read_raw(BY_NAME[name]))
+    return LazyTables(lambda name: latest_by_key(raw[name], name), bounds=raw)
+
+
+def marts_of(spark: SparkSession, source_dir: str, warehouse: str | None = None):
+    """Marts and current tables: read from ``warehouse`` when given, else the full-load view of
+    ``source_dir`` computed without writing."""
+    return StoredMarts(spark, warehouse) if warehouse else FullLoad(spark, source_dir)

@@ -227,3 +227,16 @@ def test_compaction_keeps_marts_and_prunes_old_loads(spark, scratch):
     pipeline.run(spark, folder, root, "all", "2024-01-01", RUN + dt.timedelta(days=5))
     assert Warehouse(spark, root).read_raw(BY_NAME["users"]).count() == 4
     assert Warehouse(spark, root).read_mart("fact_purchases").count() == 3
+
+
+def test_reports_read_the_same_from_a_stored_warehouse(spark, scratch):
+    from strata.operators import players, sales
+
+    folder = write_extracts(spark, f"{scratch}/src", shop())
+    root = f"{scratch}/wh"
+    pipeline.run(spark, folder, root, "all", "2024-01-01", RUN)
+    for job in (sales.report_sales_month_genre, sales.revenue_cube_month_genre_country,
+                players.report_sessions, players.first_purchase_per_user):
+        view = sorted(map(tuple, job(spark, folder).collect()), key=repr)
+        stored = sorted(map(tuple, job(spark, folder, warehouse=root).collect()), key=repr)
+        assert view == stored, job.__name__
