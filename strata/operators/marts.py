@@ -10,7 +10,6 @@ table takes exactly two lookups: users and games.
 from __future__ import annotations
 
 import datetime as dt
-import weakref
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,30 +43,23 @@ def game_attributes(games: DataFrame, genres: DataFrame, developers: DataFrame |
     return g.select(*cols)
 
 
-_shared: "weakref.WeakKeyDictionary" = weakref.WeakKeyDictionary()
-
-
 def _dimensions(current: dict[str, DataFrame], policy: JoinPolicy) -> tuple[DataFrame, DataFrame]:
     """User and game attributes, built once per set of current tables and shared by all marts."""
-    try:
-        cached = _shared.get(current)
-    except TypeError:  # a plain dict cannot be weakly referenced
-        cached = None
+    cached = getattr(current, "_shared_dimensions", None)
     if cached is None:
         bound = getattr(current, "bound", lambda name: current[name])
         users = user_attributes(current["users"])
         genres, developers = genre_names(current["genres"]), developer_names(current["developers"])
         games_cur = current["games"]
-        games_attr_rows = games_cur  # a left join to one row per key never adds rows
         check_broadcast([(users, bound("users")), (genres, bound("genres")),
-                         (developers, bound("developers")), (games_attr_rows, bound("games"))],
-                        policy.broadcast_rows)
+                         (developers, bound("developers"))], policy.broadcast_rows)
         games = game_attributes(games_cur, genres, developers, policy)
-        check_broadcast([(games, games_cur)], policy.broadcast_rows)
+        # left joins to one row per key never add rows, so the raw game rows bound the attributes
+        check_broadcast([(games, bound("games"))], policy.broadcast_rows)
         cached = (users, games)
         try:
-            _shared[current] = cached
-        except TypeError:
+            current._shared_dimensions = cached
+        except AttributeError:  # a plain dict: nothing to attach the cache to
             pass
     return cached
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ from strata.plans.views import current_of
 from strata.tables import BY_NAME, DIMENSIONS, FACTS, MARTS
 
 STEPS = ("raw", "mart", "all")
+PARALLEL_LOADS = 4  # independent table loads submitted at once
 LOOKBACK = dt.timedelta(days=7)
 ALL_HISTORY = "all"  # a cut-off before every event: the initial (or a complete re-) load
 
@@ -48,12 +50,31 @@ def resolve_since(since: dt.datetime | str | None, run_ts: dt.datetime) -> dt.da
     return as_utc(since) if since is not None else run_ts - LOOKBACK
 
 
+def _concurrently(tasks: list, parallel: int) -> list:
+    """Run independent Spark jobs from a few driver threads, so small jobs share the cluster.
+
+    Results come back in task order; the first failure is raised after every task has finished.
+    """
+    if parallel <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def raw_stage(spark: SparkSession, extracts: Extracts, wh: Warehouse, since: dt.datetime | None,
-              run_ts: dt.datetime) -> list[tuple]:
-    """Dimensions first, then purchases, reviews and sessions. Returns the audit rows."""
+              run_ts: dt.datetime, parallel: int = PARALLEL_LOADS) -> list[tuple]:
+    """Load the four dimensions and the three event tables; returns the audit rows.
+
+    The seven loads write separate folders and are independent, so they run concurrently. Each is
+    repeatable on its own, so a run stopped part-way is completed by running it again.
+    """
+    specs = DIMENSIONS + FACTS
+    loads = _concurrently([lambda spec=spec: wh.load_table(spec, extracts[spec.name], since, run_ts)
+                           for spec in specs], parallel)
     audit = []
-    for spec in DIMENSIONS + FACTS:
-        load = wh.load_table(spec, extracts[spec.name], since, run_ts)
+    for spec, load in zip(specs, loads):
         if load.tmp_rows is not None:
             audit.append(("tmp", spec.name, load.tmp_rows, run_ts))
         audit.append(("raw", spec.name, load.raw_rows, run_ts))
@@ -65,11 +86,21 @@ def current_raw(wh: Warehouse) -> dict[str, DataFrame]:
     return current_of(wh)
 
 
-def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPolicy()) -> dict[str, str]:
-    """Rebuild the three marts from all of raw; returns the new version of each."""
+def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPolicy(),
+               parallel: int = PARALLEL_LOADS) -> dict[str, str]:
+    """Rebuild the three marts from all of raw; returns the new version of each.
+
+    The three rebuilds write separate version folders concurrently; each becomes current only
+    when its registry row is appended, which happens one mart at a time after all are written.
+    """
     current = current_raw(wh)
-    return {name: wh.write_mart(name, BUILDERS[name](current, run_ts, policy), run_ts)
-            for name in MARTS}
+    names = list(MARTS)
+    frames = [BUILDERS[name](current, run_ts, policy) for name in names]
+    versions = _concurrently([lambda n=n, f=f: wh.write_mart_files(n, f, run_ts)
+                              for n, f in zip(names, frames)], parallel)
+    for name, version in zip(names, versions):
+        wh.register_mart(name, version, run_ts)
+    return dict(zip(names, versions))
 
 
 def _audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -71,6 +71,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._compactions: dict[str, str] | None = None
 
     # ---- paths
     def tmp_path(self, table: str) -> str:
@@ -142,11 +143,12 @@ class Warehouse:
         return df if with_load_id else df.drop(LOAD_ID)
 
     def last_compaction(self, table: str) -> str | None:
-        reg = self._read(self.compactions_path, COMPACTIONS_SCHEMA)
-        if reg is None:
-            return None
-        row = reg.where(F.col("table_name") == table).agg(F.max("load_id")).first()
-        return row[0] if row else None
+        """The newest compacted load of a table; the (tiny) registry is read once per object."""
+        if self._compactions is None:
+            reg = self._read(self.compactions_path, COMPACTIONS_SCHEMA)
+            self._compactions = {} if reg is None else dict(
+                reg.groupBy("table_name").agg(F.max("load_id")).collect())
+        return self._compactions.get(table)
 
     def compact_raw(self, spec: TableSpec) -> str:
         """Write the current version of every key as one new load, and prune older loads from reads.
@@ -163,6 +165,7 @@ class Warehouse:
         self.append_raw(spec, latest_by_key(raw.drop(LOAD_ID), spec.name), load_id)
         self.spark.createDataFrame([(spec.name, load_id, utc_now())], COMPACTIONS_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.compactions_path)
+        self._compactions = None
         return load_id
 
     def read_raw_load(self, spec: TableSpec, load_id: str) -> DataFrame:
@@ -190,6 +193,12 @@ class Warehouse:
     # ---- mart
     def write_mart(self, mart: str, df: DataFrame, run_ts: dt.datetime) -> str:
         """Write a full rebuild as a new version, then make it current. Returns the version."""
+        version = self.write_mart_files(mart, df, run_ts)
+        self.register_mart(mart, version, run_ts)
+        return version
+
+    def write_mart_files(self, mart: str, df: DataFrame, run_ts: dt.datetime) -> str:
+        """Write a full rebuild into a new version folder; readers do not see it yet."""
         schema, date_col = MARTS[mart]
         version = f"{load_id_of(run_ts)}-{uuid.uuid4().hex[:8]}"
         path = self.mart_path(mart, version)
@@ -201,11 +210,13 @@ class Warehouse:
         (out.sortWithinPartitions(MONTH, date_col)
             .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy(MONTH).parquet(path))
-        reg = self.spark.createDataFrame(
-            [(mart, version, run_ts, utc_now())], REGISTRY_SCHEMA)
-        reg.coalesce(1).write.mode("append").parquet(self.registry_path)
         return version
 
+    def register_mart(self, mart: str, version: str, run_ts: dt.datetime) -> None:
+        """Make a written version current by appending one registry row."""
+        reg = self.spark.createDataFrame([(mart, version, run_ts, utc_now())], REGISTRY_SCHEMA)
+        reg.coalesce(1).write.mode("append").parquet(self.registry_path)
+
     def current_version(self, mart: str) -> str | None:
         reg = self._read(self.registry_path, REGISTRY_SCHEMA)
         if reg is None:
