@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import columns as C
-from strata.operators.joins import fits_broadcast, JoinPolicy
+from strata.operators.joins import JoinPolicy, fits_broadcast
 from strata.sources.files import Extracts
 from strata.tables import ALL_TABLES, BY_NAME, FACTS
 
@@ -192,28 +192,36 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, policy: JoinPo
     return values.join(parents, "k", "left_anti")
 
 
-def rows_with_keys(child: DataFrame, column: str, keys: DataFrame,
-                   policy: JoinPolicy = JoinPolicy()) -> DataFrame:
-    """Child rows whose reference is one of ``keys``; the (few) keys are broadcast when small."""
-    if fits_broadcast(keys, policy.broadcast_rows):
-        keys = F.broadcast(keys)
-    return child.join(keys, F.lower(F.col(column).cast("string")) == F.col("k"), "left_semi")
-
-
 def check_foreign_key(tables: dict[str, DataFrame], policy: JoinPolicy = JoinPolicy()) -> DataFrame:
     """References whose non-NULL value matches no parent row (any version of the parent counts).
 
-    Child rows are never shuffled by their reference: the distinct values are collapsed per task,
-    anti-joined to the parent ids, and only the orphan values go back to the child rows.
+    One pass for all eight references: each child table is scanned once and lists its references
+    as (column, parent, value); the distinct values (collapsed per task first) are anti-joined to
+    every parent id in one join, and only the orphan values, normally few, are broadcast back to
+    the child rows, which are therefore never shuffled by their reference.
     """
-    out = []
+    by_child: dict[str, list[tuple[str, str]]] = {}
     for table, column, parent in REFERENCES:
-        child = tables[table]
-        orphans = orphan_keys(child, column, tables[parent], policy)
-        bad = rows_with_keys(child, column, orphans, policy)
-        out.append(bad.select(F.lit(table).alias("table_name"), F.lit(f"foreign_key:{column}").alias("rule"),
-                              row_key(table).alias("row_key"), F.col(column).cast("string").alias("value")))
-    return _union(out).distinct()
+        by_child.setdefault(table, []).append((column, parent))
+    refs = _union([
+        tables[table].select(
+            F.lit(table).alias("table_name"), row_key(table).alias("row_key"),
+            F.explode(F.array_compact(F.array(*[
+                F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column"), F.lit(p).alias("parent"),
+                                                      F.col(c).cast("string").alias("value")))
+                for c, p in cols]))).alias("r"))
+        .select("table_name", "row_key", "r.column", "r.parent", "r.value",
+                F.lower("r.value").alias("k"))
+        for table, cols in by_child.items()])
+    parent_names = sorted({p for _, _, p in REFERENCES})
+    parent_ids = _union([tables[p].select(F.lit(p).alias("parent"), F.lower(F.col("id").cast("string")).alias("k"))
+                         for p in parent_names]).distinct()
+    orphans = refs.select("parent", "k").distinct().join(parent_ids, ["parent", "k"], "left_anti")
+    if fits_broadcast(orphans, policy.broadcast_rows):
+        orphans = F.broadcast(orphans)
+    bad = refs.join(orphans, ["parent", "k"], "left_semi")
+    return bad.select("table_name", F.concat(F.lit("foreign_key:"), F.col("column")).alias("rule"),
+                      "row_key", "value").distinct()
 
 
 def check_range(tables: dict[str, DataFrame]) -> DataFrame:
@@ -235,21 +243,29 @@ def check_time_order(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
-    """Values that would not fit the declared types: long codes, large amounts, malformed UUIDs."""
-    out = []
-
-    def emit(table, cond, rule, value):
-        out.append(tables[table].where(cond).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-            row_key(table).alias("row_key"), value.cast("string").alias("value")))
+    """Values that would not fit the declared types: long codes, large amounts, malformed UUIDs.
 
+    One scan per table: every rule of the table becomes an optional (rule, value) entry, and the
+    entries that fire are exploded into violation rows.
+    """
+    rules: dict[str, list[tuple[Column, str, Column]]] = {}
     for table, c, n in LENGTH_BOUNDS:
-        emit(table, F.char_length(c) > n, f"type:{c}", F.col(c))
+        rules.setdefault(table, []).append((F.char_length(c) > n, f"type:{c}", F.col(c)))
     for table, c, limit in AMOUNT_BOUNDS:
-        emit(table, F.abs(F.col(c)) > F.lit(limit).cast("decimal(12,2)"), f"type:{c}", F.col(c))
+        rules.setdefault(table, []).append(
+            (F.abs(F.col(c)) > F.lit(limit).cast("decimal(12,2)"), f"type:{c}", F.col(c)))
     for table, cols in UUID_COLUMNS.items():
         for c in cols:
-            emit(table, F.col(c).isNotNull() & ~C.is_uuid_text(c), f"type:{c}", F.col(c))
+            rules.setdefault(table, []).append(
+                (F.col(c).isNotNull() & ~C.is_uuid_text(c), f"type:{c}", F.col(c)))
+    out = []
+    for table, checks in rules.items():
+        fired = F.array_compact(F.array(*[
+            F.when(cond, F.struct(F.lit(rule).alias("rule"), value.cast("string").alias("value")))
+            for cond, rule, value in checks]))
+        out.append(tables[table].select(row_key(table).alias("row_key"), F.explode(fired).alias("v"))
+                   .select(F.lit(table).alias("table_name"), F.col("v.rule").alias("rule"), "row_key",
+                           F.col("v.value").alias("value")))
     return _union(out).distinct()
 
 
