@@ -36,8 +36,8 @@ def purchase_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def unique_purchases(stream: DataFrame) -> DataFrame:
-    return (ingest.stage_purchases(stream).withWatermark("purchased_at", LATENESS)
-            .dropDuplicates(["id", "purchased_at"]))
+    return (ingest.stage_purchases(stream).where(F.col("purchased_at").isNotNull())
+            .withWatermark("purchased_at", LATENESS).dropDuplicates(["id", "purchased_at"]))
 
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
@@ -69,4 +69,14 @@ def read_purchase_revenue_hourly(spark: SparkSession, out_dir: str) -> DataFrame
 
 def hourly_revenue_batch(purchases: DataFrame) -> DataFrame:
     """The same figures computed in one batch, for reconciliation with the stream."""
-    return hourly_partials(ingest.stage_purchases(purchases).dropDuplicates(["id", "purchased_at"]))
+    staged = ingest.stage_purchases(purchases).where(F.col("purchased_at").isNotNull())
+    return hourly_partials(staged.dropDuplicates(["id", "purchased_at"]))
+
+
+def revenue_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly purchases and exact revenue per currency over the whole purchases extract."""
+    from strata.session import use_utc
+    from strata.sources.files import Extracts
+
+    use_utc(spark)
+    return hourly_revenue_batch(Extracts(spark, source_dir)["purchases"])
