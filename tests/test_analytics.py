@@ -12,6 +12,7 @@ from strata.plans.views import FullLoad
 
 
 def _sessions(spark, n=400, seed=3):
+    """Random sessions made up for the test: zero, negative, short and day-long lengths, open ones."""
     rnd = random.Random(seed)
     base = ts("2025-03-01 00:00:00")
     rows = []

@@ -24,7 +24,8 @@ D1 = "a1000000-0000-0000-0000-000000000001"
 
 
 def shop(extra_purchases=(), extra_sessions=()):
-    """A tiny shop, with a few odd rows: NULLs, upper-case keys, an orphan and a repeated copy."""
+    """A tiny shop, made up for the test, with a few odd rows: NULLs, upper-case keys, an orphan
+    and a repeated copy."""
     return {
         "genres": [(1, "Action", "action"), (2, "RPG", "rpg")],
         "developers": [(D1, "PixelForge", None, None)],
