@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import columns as C
-from strata.plans.views import FullLoad, marts_of
+from strata.plans.views import marts_of
 from strata.session import as_utc
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 31, 20, 0, 0, tzinfo=dt.timezone.utc)

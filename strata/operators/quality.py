@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from strata.functions import columns as C
 from strata.operators.joins import JoinPolicy, fits_broadcast
 from strata.sources.files import Extracts
-from strata.tables import ALL_TABLES, BY_NAME, FACTS
+from strata.tables import ALL_TABLES, BY_NAME
 
 # ---- declared defaults
 
@@ -125,10 +125,6 @@ UUID_COLUMNS = {
     "game_sessions": ["id", "user_id", "game_id"],
 }
 
-KEYED = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rule", T.StringType()),
-                      T.StructField("row_key", T.StringType())])
-
-
 def row_key(table: str) -> Column:
     return C.text_key(F.col("id").cast("string")) if BY_NAME[table].string_key \
         else F.col("id").cast("string")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import columns as C
-from strata.plans.views import FullLoad, marts_of
+from strata.plans.views import marts_of
 
 
 def _amounts(df: DataFrame, *keys: str) -> DataFrame:
@@ -41,10 +41,8 @@ def sales_by_platform(fact_purchases: DataFrame) -> DataFrame:
     return _amounts(exploded, "platform", "currency")
 
 
-DISCOUNT_BANDS = ("none", "1-24", "25-49", "50-74", "75-99", "free", "invalid", "unknown")
-
-
 def discount_band(c: str = "discount_pct"):
+    """Depth of discount: none, 1-24, 25-49, 50-74, 75-99, free (100), invalid, unknown (NULL)."""
     d = F.col(c)
     return (F.when(d.isNull(), "unknown")
             .when((d < 0) | (d > 100), "invalid")

@@ -35,13 +35,6 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("run_ts", T.TimestampType()),
 ])
 
-MONTH_ROWS_SCHEMA = T.StructType([
-    T.StructField("mart", T.StringType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
 def resolve_since(since: dt.datetime | str | None, run_ts: dt.datetime) -> dt.datetime | None:
     """The inclusive cut-off: the given ISO time, ``ALL_HISTORY`` (None: every timed row), or
     by default seven days before the run."""
