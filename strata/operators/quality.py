@@ -380,11 +380,14 @@ def check_type_bounds_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All checks over the seven extracts in one job, written as a table and read back."""
+    """All checks over the seven extracts in one job, written as a table and read back.
+
+    ``out_dir`` must not exist yet: the report never replaces anything already there.
+    """
     from strata.session import new_scratch_path
 
     path = out_dir or new_scratch_path(spark, "quality_report")
-    violation_counts(_extracts(spark, source_dir)).write.mode("overwrite").parquet(path)
+    violation_counts(_extracts(spark, source_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -400,12 +403,12 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str, out_dir: str | Non
 
     out = out_dir or new_scratch_path(spark, "quarantine")
     judged = purchase_reasons(_extracts(spark, source_dir))
-    staged = f"{out}/_judged"
-    judged.write.mode("overwrite").parquet(staged)
+    staged = f"{out}/judged"
+    judged.write.parquet(staged)
     judged = spark.read.parquet(staged)
     cols = [f.name for f in BY_NAME["purchases"].source.fields]
-    judged.where(F.size("reasons") == 0).select(*cols).write.mode("overwrite").parquet(f"{out}/purchases_clean")
-    judged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out}/purchases_quarantine")
+    judged.where(F.size("reasons") == 0).select(*cols).write.parquet(f"{out}/purchases_clean")
+    judged.where(F.size("reasons") > 0).write.parquet(f"{out}/purchases_quarantine")
     clean = spark.read.parquet(f"{out}/purchases_clean").select(
         C.text_key("id").alias("id"), F.lit(True).alias("passed"),
         F.array().cast("array<string>").alias("reasons"))

@@ -208,7 +208,7 @@ class Warehouse:
         # twenty-fourth of the data), and the date order gives Parquet min/max statistics that let
         # date filters skip row groups inside a month.
         (out.sortWithinPartitions(MONTH, date_col)
-            .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy(MONTH).parquet(path))
         return version
 

@@ -241,3 +241,21 @@ def test_reports_read_the_same_from_a_stored_warehouse(spark, scratch):
         view = sorted(map(tuple, job(spark, folder).collect()), key=repr)
         stored = sorted(map(tuple, job(spark, folder, warehouse=root).collect()), key=repr)
         assert view == stored, job.__name__
+
+
+def test_typed_read_names_missing_and_mistyped_columns(spark, scratch):
+    import pytest
+
+    from strata.sources.files import SchemaMismatch, read_extract
+
+    folder = write_extracts(spark, f"{scratch}/ok", shop())
+    extra = spark.read.parquet(f"{folder}/genres.parquet").withColumn("note", C.empty_platforms())
+    extra.write.parquet(f"{scratch}/extra/genres.parquet")
+    assert read_extract(spark, f"{scratch}/extra", "genres").columns == ["id", "name", "slug"]
+    spark.read.parquet(f"{folder}/reviews.parquet").drop("rating").write.parquet(f"{scratch}/missing/reviews.parquet")
+    with pytest.raises(SchemaMismatch, match=r"reviews\.rating"):
+        read_extract(spark, f"{scratch}/missing", "reviews")
+    bad = spark.read.parquet(f"{folder}/purchases.parquet").withColumn("price_paid", C.col("currency"))
+    bad.write.parquet(f"{scratch}/mistyped/purchases.parquet")
+    with pytest.raises(SchemaMismatch, match=r"purchases\.price_paid"):
+        read_extract(spark, f"{scratch}/mistyped", "purchases")
