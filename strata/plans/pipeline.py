@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions import columns as C
+from strata.operators.versions import latest_by_key
+
 from strata.operators.marts import BUILDERS
 from strata.operators.joins import JoinPolicy
 from strata.plans.warehouse import Warehouse
 from strata.session import as_utc, new_scratch_path, use_utc, utc_now
 from strata.sources.files import Extracts
 from strata.plans.views import current_of
-from strata.tables import BY_NAME, DIMENSIONS, FACTS, MARTS
+from strata.tables import ALL_TABLES, BY_NAME, DIMENSIONS, FACTS, LOAD_ID, MARTS, MONTH
 
 STEPS = ("raw", "mart", "all")
 PARALLEL_LOADS = 4  # independent table loads submitted at once
@@ -86,16 +91,108 @@ def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPoli
     The three rebuilds write separate version folders concurrently; each becomes current only
     when its registry row is appended, which happens one mart at a time after all are written.
     """
+    build = _build_id(run_ts)
+    wh.record_inputs(build, ALL_TABLES)
     current = current_raw(wh)
     names = list(MARTS)
     frames = [BUILDERS[name](current, run_ts, policy) for name in names]
     versions = _concurrently([lambda n=n, f=f: wh.write_mart_files(n, f, run_ts)
                               for n, f in zip(names, frames)], parallel)
     for name, version in zip(names, versions):
-        wh.register_mart(name, version, run_ts)
+        wh.register_mart(name, version, run_ts, build=build)
     return dict(zip(names, versions))
 
 
+def _build_id(run_ts: dt.datetime) -> str:
+    return f"{run_ts.strftime('%Y%m%dT%H%M%S%fZ')}-{uuid.uuid4().hex[:8]}"
+
+
+MART_FACT = {"fact_purchases": "purchases", "fact_reviews": "reviews", "fact_sessions": "game_sessions"}
+
+
+def _attributes_changed(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
+    """Keys whose attribute row differs between two one-row-per-key tables (or exists in one only)."""
+    cols = [c for c in new.columns if c != key]
+    o = old.select(F.col(key).alias("k"), F.struct(*cols).alias("a"))
+    n = new.select(F.col(key).alias("k"), F.struct(*cols).alias("b"))
+    j = o.join(n, "k", "full_outer")
+    return j.where(~F.col("a").eqNullSafe(F.col("b"))).select("k")
+
+
+def affected_months(wh: Warehouse, prev_loads: dict[str, set[str]],
+                    policy: JoinPolicy = JoinPolicy()) -> dict[str, list[int]]:
+    """Months of each mart whose rows can differ from the mart built from ``prev_loads``.
+
+    A month is affected when any version of a fact loaded since then falls in it (old or new
+    versions, found through the fact ids), or when one of its current rows, read from the stored
+    mart, refers to a user or game whose attributes changed. Every other month is unchanged.
+    """
+    from strata.operators.marts import developer_names, game_attributes, genre_names, user_attributes
+
+    raw = {spec.name: wh.read_raw(spec, with_load_id=True) for spec in ALL_TABLES}
+    old_raw = {name: df.where(F.col(LOAD_ID).isin(sorted(prev_loads.get(name, set())))).drop(LOAD_ID)
+               for name, df in raw.items()}
+    new_cur = current_raw(wh)
+    old_cur = {name: latest_by_key(df, name) for name, df in old_raw.items()}
+
+    def attrs(cur):
+        genres, devs = genre_names(cur["genres"]), developer_names(cur["developers"])
+        return user_attributes(cur["users"]), game_attributes(cur["games"], genres, devs, policy)
+
+    (old_users, old_games), (new_users, new_games) = attrs(old_cur), attrs(new_cur)
+    users = _attributes_changed(old_users, new_users).withColumnRenamed("k", "user_id")
+    games = _attributes_changed(old_games, new_games).withColumnRenamed("k", "game_id")
+    out: dict[str, list[int]] = {}
+    for mart, table in MART_FACT.items():
+        spec = BY_NAME[table]
+        fresh = raw[table].where(~F.col(LOAD_ID).isin(sorted(prev_loads.get(table, set()))))
+        changed_ids = fresh.select("id").distinct()
+        fact_months = raw[table].join(changed_ids, "id", "left_semi").select(
+            C.month_key(spec.event_time).alias(MONTH))
+        stored = wh.read_mart(mart, with_month=True)
+        dim_months = (stored.join(users, "user_id", "left_semi").select(MONTH)
+                      .unionByName(stored.join(games, "game_id", "left_semi").select(MONTH)))
+        months = fact_months.unionByName(dim_months).where(F.col(MONTH).isNotNull()).distinct()
+        out[mart] = sorted(r[0] for r in months.collect())  # at most one row per calendar month
+    return out
+
+
+def mart_stage_incremental(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPolicy(),
+                           parallel: int = PARALLEL_LOADS) -> dict[str, list[int]]:
+    """Rebuild only the months of each mart that the loads since the last mart stage can change.
+
+    Gives the same mart contents as a full rebuild (months left alone keep their earlier
+    ``_updated_at``). Without an earlier mart stage it is a full rebuild. Returns the months
+    rebuilt per mart.
+    """
+    prev_build, prev_loads = wh.last_build_inputs()
+    if prev_build is None:
+        mart_stage(wh, run_ts, policy, parallel)
+        return {name: [] for name in MARTS}
+    months = affected_months(wh, prev_loads, policy)
+    build = _build_id(run_ts)
+    wh.record_inputs(build, ALL_TABLES)
+    raw = {spec.name: wh.read_raw(spec) for spec in ALL_TABLES}
+    tasks, names = [], []
+    for mart, ms in months.items():
+        if not ms:
+            continue
+        table = MART_FACT[mart]
+        spec = BY_NAME[table]
+        in_months = C.month_key(spec.event_time).isin(ms)
+        ids = raw[table].where(in_months).select("id").distinct()
+        facts = latest_by_key(raw[table].join(ids, "id", "left_semi"), table).where(in_months)
+        current = current_raw(wh)
+        current[table] = facts
+        frame = BUILDERS[mart](current, run_ts, policy)
+        tasks.append(lambda m=mart, f=frame: wh.write_mart_files(m, f, run_ts))
+        names.append(mart)
+    versions = _concurrently(tasks, parallel)
+    for mart, version in zip(names, versions):
+        wh.register_mart(mart, version, run_ts, months=months[mart], build=build)
+    return months
+
+
 def _audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
@@ -140,8 +237,11 @@ def mart_build_run(spark: SparkSession, source_dir: str | None = None,
 
 def run(spark: SparkSession, source_dir: str, warehouse: str, step: str = "all",
         since: dt.datetime | str | None = None, run_ts: dt.datetime | str | None = None,
-        policy: JoinPolicy = JoinPolicy()) -> DataFrame:
-    """Run one step (``raw``, ``mart`` or ``all``) and report what each layer received."""
+        policy: JoinPolicy = JoinPolicy(), incremental: bool = False) -> DataFrame:
+    """Run one step (``raw``, ``mart`` or ``all``) and report what each layer received.
+
+    With ``incremental`` the mart stage rebuilds only the months the new loads can change.
+    """
     if step not in STEPS:
         raise ValueError(f"step must be one of {', '.join(STEPS)}, not {step!r}")
     use_utc(spark)
@@ -151,7 +251,10 @@ def run(spark: SparkSession, source_dir: str, warehouse: str, step: str = "all",
     if step in ("raw", "all"):
         audit += raw_stage(spark, Extracts(spark, source_dir), wh, resolve_since(since, run_ts), run_ts)
     if step in ("mart", "all"):
-        mart_stage(wh, run_ts, policy)
+        if incremental:
+            mart_stage_incremental(wh, run_ts, policy)
+        else:
+            mart_stage(wh, run_ts, policy)
         for name in MARTS:
             audit.append(("mart", name, wh.read_mart(name).count(), run_ts))
     return _audit_frame(spark, audit)
@@ -189,11 +292,13 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
                         help="inclusive ISO cut-off, read as UTC; default: seven days before the run")
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet extracts")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder")
+    parser.add_argument("--incremental", action="store_true",
+                        help="rebuild only the mart months that the new loads can change")
     return parser.parse_args(argv)
 
 
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName("strata").getOrCreate()
-    report = run(spark, args.source, args.warehouse, args.step, args.since)
+    report = run(spark, args.source, args.warehouse, args.step, args.since, incremental=args.incremental)
     report.show(truncate=False)

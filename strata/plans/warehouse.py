@@ -36,11 +36,22 @@ from strata.operators import ingest
 from strata.tables import LOAD_ID, MARTS, MONTH, TableSpec, staged_schema
 from strata.session import utc_now
 
+# One row per committed mart version; ``month`` is NULL for a full rebuild, else the one month
+# that a partial rebuild replaced. ``build`` groups the versions written by one mart stage.
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("mart", T.StringType()),
     T.StructField("version", T.StringType()),
     T.StructField("run_ts", T.TimestampType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("build", T.StringType()),
+])
+
+# The raw loads a mart stage read: one row per build, table and load.
+INPUTS_SCHEMA = T.StructType([
+    T.StructField("build", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("load_id", T.StringType()),
 ])
 
 
@@ -90,6 +101,10 @@ class Warehouse:
     def registry_path(self) -> str:
         return f"{self.root}/mart_versions"
 
+    @property
+    def inputs_path(self) -> str:
+        return f"{self.root}/mart_inputs"
+
     @property
     def compactions_path(self) -> str:
         return f"{self.root}/raw_compactions"
@@ -212,29 +227,93 @@ class Warehouse:
             .partitionBy(MONTH).parquet(path))
         return version
 
-    def register_mart(self, mart: str, version: str, run_ts: dt.datetime) -> None:
-        """Make a written version current by appending one registry row."""
-        reg = self.spark.createDataFrame([(mart, version, run_ts, utc_now())], REGISTRY_SCHEMA)
-        reg.coalesce(1).write.mode("append").parquet(self.registry_path)
+    def register_mart(self, mart: str, version: str, run_ts: dt.datetime,
+                      months: list[int] | None = None, build: str | None = None) -> None:
+        """Make a written version current by appending registry rows.
 
-    def current_version(self, mart: str) -> str | None:
+        Without ``months`` the version replaces the whole mart; with them it replaces just those
+        months (a month it holds no rows for becomes empty).
+        """
+        now = utc_now()
+        rows = [(mart, version, run_ts, now, m, build) for m in (months if months is not None else [None])]
+        self.spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(self.registry_path)
+
+    def record_inputs(self, build: str, tables) -> None:
+        """Remember which raw loads a mart stage read, for the next incremental stage."""
+        parts = [self.read_raw(spec, with_load_id=True).select(
+            F.lit(build).alias("build"), F.lit(spec.name).alias("table_name"), F.col(LOAD_ID).alias("load_id"))
+            .distinct() for spec in tables]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        union.coalesce(1).write.mode("append").parquet(self.inputs_path)
+
+    def last_build_inputs(self) -> tuple[str | None, dict[str, set[str]]]:
+        """The newest mart stage that recorded its inputs, and the loads it read per table."""
+        reg = self._read(self.registry_path, REGISTRY_SCHEMA)
+        inputs = self._read(self.inputs_path, INPUTS_SCHEMA)
+        if reg is None or inputs is None:
+            return None, {}
+        row = (reg.where(F.col("build").isNotNull()).orderBy(F.col("committed_at").desc())
+               .select("build").limit(1).collect())
+        if not row:
+            return None, {}
+        build = row[0][0]
+        loads: dict[str, set[str]] = {}
+        for table, load in inputs.where(F.col("build") == build).select("table_name", "load_id").collect():
+            loads.setdefault(table, set()).add(load)
+        return build, loads
+
+    def load_ids(self, spec: TableSpec) -> set[str]:
+        """The loads of a raw table that reads see (one row per load comes back, not the data)."""
+        return {r[0] for r in self.read_raw(spec, with_load_id=True).select(LOAD_ID).distinct().collect()}
+
+    def mart_layout(self, mart: str) -> tuple[str | None, dict[int, str]]:
+        """The current full version of a mart and the months later partial rebuilds replaced."""
         reg = self._read(self.registry_path, REGISTRY_SCHEMA)
         if reg is None:
-            return None
-        row = (reg.where(F.col("mart") == mart)
-               .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-               .select("version").limit(1).collect())
-        return row[0][0] if row else None
+            return None, {}
+        rows = (reg.where(F.col("mart") == mart).orderBy("committed_at", "version")
+                .select("version", "month").collect())
+        full, months = None, {}
+        for version, month in rows:
+            if month is None:
+                full, months = version, {}
+            else:
+                months[month] = version
+        return full, months
+
+    def current_version(self, mart: str) -> str | None:
+        return self.mart_layout(mart)[0]
 
     def read_mart(self, mart: str, with_month: bool = False) -> DataFrame:
-        """The current version of a mart; ``_month`` is its partition column."""
+        """The current contents of a mart; ``_month`` is its partition column.
+
+        Months replaced by partial rebuilds are read from their newest version and every other
+        month from the last full version; each read is pruned to its months by the partition filter.
+        """
         schema, _ = MARTS[mart]
-        version = self.current_version(mart)
-        full = T.StructType(schema.fields + [T.StructField(MONTH, T.IntegerType())])
-        if version is None:
-            df = self.spark.createDataFrame([], full)
+        full, months = self.mart_layout(mart)
+        cols = T.StructType(schema.fields + [T.StructField(MONTH, T.IntegerType())])
+        parts = []
+        if full is not None:
+            df = self._read(self.mart_path(mart, full), cols, base=True)
+            if df is not None:
+                parts.append(df.where(~F.col(MONTH).isin(list(months))) if months else df)
+        by_version: dict[str, list[int]] = {}
+        for month, version in months.items():
+            by_version.setdefault(version, []).append(month)
+        for version, ms in sorted(by_version.items()):
+            df = self._read(self.mart_path(mart, version), cols, base=True)
+            if df is not None:
+                parts.append(df.where(F.col(MONTH).isin(ms)))
+        if not parts:
+            df = self.spark.createDataFrame([], cols)
         else:
-            df = self._read(self.mart_path(mart, version), full, base=True)
+            df = parts[0]
+            for p in parts[1:]:
+                df = df.unionByName(p)
         return df if with_month else df.drop(MONTH)
 
     def mart_month_rows(self, mart: str) -> DataFrame:

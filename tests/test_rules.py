@@ -259,3 +259,48 @@ def test_typed_read_names_missing_and_mistyped_columns(spark, scratch):
     bad.write.parquet(f"{scratch}/mistyped/purchases.parquet")
     with pytest.raises(SchemaMismatch, match=r"purchases\.price_paid"):
         read_extract(spark, f"{scratch}/mistyped", "purchases")
+
+
+def test_incremental_marts_equal_a_full_rebuild(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from strata.sources.files import Extracts
+
+    folder = f"{data_dir}/sf0.001"
+    root = f"{scratch}/wh"
+    pipeline.run(spark, folder, root, "all", "2024-01-01", RUN)
+    ex = Extracts(spark, folder)
+    # made-up edits for the test: a few users move country, one game is renamed
+    edited = {name: ex[name] for name in BY_NAME}
+    edited["users"] = ex["users"].withColumn(
+        "country", F.when(F.lower("id").startswith("0"), F.lit("ZZ")).otherwise(F.col("country")))
+    first_game = ex["games"].select(F.min(F.lower("id"))).first()[0]
+    edited["games"] = ex["games"].withColumn(
+        "title", F.when(F.lower("id") == first_game, F.lit("Renamed")).otherwise(F.col("title")))
+    wh = Warehouse(spark, root)
+    later = RUN + dt.timedelta(days=1)
+    pipeline.raw_stage(spark, edited, wh, ts("2025-12-01 00:00:00"), later)
+    months = pipeline.mart_stage_incremental(wh, later)
+    everything = sorted(r[0] for r in wh.read_mart("fact_sessions", with_month=True)
+                        .select("_month").distinct().collect())
+    assert 202512 in months["fact_sessions"] and set(months["fact_sessions"]) <= set(everything)
+    got = {name: sorted(map(tuple, Warehouse(spark, root).read_mart(name).drop("_updated_at").collect()), key=repr)
+           for name in ("fact_purchases", "fact_reviews", "fact_sessions")}
+    pipeline.mart_stage(Warehouse(spark, root), later + dt.timedelta(hours=1))
+    for name, rows in got.items():
+        want = sorted(map(tuple, Warehouse(spark, root).read_mart(name).drop("_updated_at").collect()), key=repr)
+        assert rows == want, name
+    # a second incremental stage with no new loads rebuilds nothing
+    again = pipeline.mart_stage_incremental(Warehouse(spark, root), later + dt.timedelta(hours=2))
+    assert all(not ms for ms in again.values())
+    # unchanged dimensions and a December increment: only December is rebuilt
+    third = later + dt.timedelta(days=1)
+    pipeline.raw_stage(spark, edited, Warehouse(spark, root), ts("2025-12-01 00:00:00"), third)
+    only = pipeline.mart_stage_incremental(Warehouse(spark, root), third)
+    assert only == {"fact_purchases": [202512], "fact_reviews": [202512], "fact_sessions": [202512]}
+    final = Warehouse(spark, root)
+    rebuilt = {name: sorted(map(tuple, final.read_mart(name).drop("_updated_at").collect()), key=repr)
+               for name in ("fact_purchases", "fact_sessions")}
+    pipeline.mart_stage(final, third + dt.timedelta(hours=1))
+    for name, rows in rebuilt.items():
+        assert rows == sorted(map(tuple, Warehouse(spark, root).read_mart(name).drop("_updated_at").collect()), key=repr)
