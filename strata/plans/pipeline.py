@@ -142,7 +142,7 @@ def affected_months(wh: Warehouse, prev_loads: dict[str, set[str]],
     (old_users, old_games), (new_users, new_games) = attrs(old_cur), attrs(new_cur)
     users = _attributes_changed(old_users, new_users).withColumnRenamed("k", "user_id")
     games = _attributes_changed(old_games, new_games).withColumnRenamed("k", "game_id")
-    out: dict[str, list[int]] = {}
+    parts = []
     for mart, table in MART_FACT.items():
         spec = BY_NAME[table]
         fresh = raw[table].where(~F.col(LOAD_ID).isin(sorted(prev_loads.get(table, set()))))
@@ -152,9 +152,15 @@ def affected_months(wh: Warehouse, prev_loads: dict[str, set[str]],
         stored = wh.read_mart(mart, with_month=True)
         dim_months = (stored.join(users, "user_id", "left_semi").select(MONTH)
                       .unionByName(stored.join(games, "game_id", "left_semi").select(MONTH)))
-        months = fact_months.unionByName(dim_months).where(F.col(MONTH).isNotNull()).distinct()
-        out[mart] = sorted(r[0] for r in months.collect())  # at most one row per calendar month
-    return out
+        parts.append(fact_months.unionByName(dim_months).select(F.lit(mart).alias("mart"), MONTH))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    out: dict[str, list[int]] = {mart: [] for mart in MART_FACT}
+    # one job for all marts; at most one row per mart and calendar month reaches the driver
+    for mart, month in union.where(F.col(MONTH).isNotNull()).distinct().collect():
+        out[mart].append(month)
+    return {mart: sorted(ms) for mart, ms in out.items()}
 
 
 def mart_stage_incremental(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPolicy(),
