@@ -171,6 +171,7 @@ def mart_stage_incremental(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolic
     ``_updated_at``). Without an earlier mart stage it is a full rebuild. Returns the months
     rebuilt per mart.
     """
+    use_utc(wh.spark)
     prev_build, prev_loads = wh.last_build_inputs()
     if prev_build is None:
         mart_stage(wh, run_ts, policy, parallel)
