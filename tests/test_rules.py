@@ -304,3 +304,30 @@ def test_incremental_marts_equal_a_full_rebuild(spark, data_dir, scratch):
     pipeline.mart_stage(final, third + dt.timedelta(hours=1))
     for name, rows in rebuilt.items():
         assert rows == sorted(map(tuple, Warehouse(spark, root).read_mart(name).drop("_updated_at").collect()), key=repr)
+
+
+def test_salting_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keep the planned partitions visible
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a dimension too big to broadcast
+    try:
+        # made up for the test: one key holds nine tenths of the fact rows
+        fact = spark.range(20000).select(
+            F.when(F.col("id") % 10 < 9, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id") % 50)).alias("k"),
+            F.col("id").alias("n"))
+        dim = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i) for i in range(50)], "id string, v int")
+        policy = JoinPolicy(broadcast_rows=0, salt_buckets=32)
+        joined = lookup(fact, dim, "k", policy=policy)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "_salt" in plan.split("SortMergeJoin")[1][:200]
+        sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 0.25 * sum(sizes)
+        assert joined.count() == 20000 and joined.where(F.col("v").isNull()).count() == 0
+        plain = fact.join(dim, fact.k == dim.id, "left")
+        unsalted = [r[1] for r in plain.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(unsalted) >= 0.9 * sum(unsalted)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
