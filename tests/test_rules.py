@@ -331,3 +331,19 @@ def test_salting_spreads_a_hot_key(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_command_line_arguments():
+    import pytest
+
+    args = pipeline.parse_args(["--source", "s", "--warehouse", "w"])
+    assert (args.step, args.since, args.incremental) == ("all", None, False)
+    args = pipeline.parse_args(["--step", "mart", "--since", "2025-12-01T00:00:00", "--incremental",
+                                "--source", "s", "--warehouse", "w"])
+    assert (args.step, args.since, args.incremental) == ("mart", "2025-12-01T00:00:00", True)
+    with pytest.raises(SystemExit):
+        pipeline.parse_args(["--step", "everything", "--source", "s", "--warehouse", "w"])
+    run_ts = ts("2026-01-05 03:00:00")
+    assert pipeline.resolve_since(None, run_ts) == run_ts - dt.timedelta(days=7)
+    assert pipeline.resolve_since("2025-12-01", run_ts) == ts("2025-12-01 00:00:00")
+    assert pipeline.resolve_since(pipeline.ALL_HISTORY, run_ts) is None
