@@ -26,6 +26,8 @@ from strata.llm import components, pieces, tables, words
 #: With these, two sets with a similarity of 0.8 miss each other with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
 SLOTS = 1 << 22
+#: Leaders of a bucket in each round after the first.
+LEADERS = 16
 #: Shingles whose ranks are looked up at once.
 AT_ONCE = 1 << 14
 #: In hundredths: the smallest share of two sets' union that they must have in common.
@@ -123,25 +125,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
 
 
 def _link(members: DataFrame, sets: DataFrame, alike: int) -> DataFrame | None:
-    """Components of alike sets from `members` (bucket, id); None if nothing is alike."""
-    parts, links, turn = None, None, 0
+    """Components of alike sets from `members` (bucket, id); None if nothing is alike.
+
+    The first round, with one leader a bucket, joins large groups. Later ones have several leaders each and
+    skip pairs that were compared before.
+    """
+    parts, links, tried, seeds = None, None, None, [0]
     while True:
         rows = members.withColumn("part", F.col("id"))
         if parts is not None:
-            known = parts.toDF("id", "known")
-            rows = members.join(known, "id", "left").select("bucket", "id", F.coalesce("known", "id").alias("part"))
-        # The leader is the member with the least hash, which a different seed makes another one each time.
-        order = F.xxhash64("id", F.lit(turn))
-        heads = rows.groupBy("bucket").agg(F.min(order).alias("head"), F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-        led = rows.join(heads.select("bucket", "head"), "bucket").select("id", "part", "head").distinct()
-        leaders = rows.select(F.col("id").alias("leader"), F.col("part").alias("its_part"), order.alias("head")).distinct()
-        pairs = led.join(leaders, "head").where("part != its_part").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+            rows = members.join(parts.toDF("id", "known"), "id", "left").select("bucket", "id", F.coalesce("known", "id").alias("part"))
+        # A leader is the member with the least hash; every seed makes it another one.
+        order = [F.xxhash64("id", F.lit(seed)) for seed in seeds]
+        least = F.array(*(F.min(x) for x in order)).alias("heads")
+        heads = rows.groupBy("bucket").agg(least, F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+        led = rows.join(heads.select("bucket", "heads"), "bucket").select("id", "part", F.posexplode("heads").alias("turn", "head")).distinct()
+        leaders = rows.select("id", "part").distinct().select(
+            F.col("id").alias("leader"), F.col("part").alias("its_part"), F.posexplode(F.array(*order)).alias("turn", "head"))
+        pairs = led.join(leaders, ["turn", "head"]).where("part != its_part").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        pairs = tables.stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         new = tables.stored(_confirmed(pairs, sets, alike), "alike")
-        if new.isEmpty():
+        if new.isEmpty() and len(seeds) > 1:
             return parts
-        links = new if links is None else links.union(new)
-        parts = tables.stored(components.connected(links), "components")
-        turn += 1
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            parts = tables.stored(components.connected(links), "components")
+        tried = pairs if tried is None else tried.union(pairs)
+        seeds = range(seeds[-1] + 1, seeds[-1] + 1 + LEADERS)
 
 
 def group(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
