@@ -20,7 +20,7 @@ PRICE_LIMIT = "999999.99"  # numeric(8,2)
 BALANCE_LIMIT = "99999999.99"  # numeric(10,2)
 
 # A UUID as text: 8-4-4-4-12 hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
 
 
 def col(c: str | Column) -> Column:

@@ -118,13 +118,6 @@ def raw_rows(spec: TableSpec, source: DataFrame, since: dt.datetime | None,
     return stamp(batch(spec, source, since), run_ts)
 
 
-def full_load_raw(extracts: Extracts, run_ts: dt.datetime) -> dict[str, DataFrame]:
-    """The raw layer after one full load into an empty warehouse, as DataFrames (nothing written)."""
-    from strata.tables import ALL_TABLES
-
-    return {spec.name: raw_rows(spec, extracts[spec.name], None, run_ts) for spec in ALL_TABLES}
-
-
 def load_genres(spark, source_dir: str, run_ts: dt.datetime | None = None,
                 warehouse: str | None = None) -> DataFrame:
     """Append the genres snapshot to raw, stamped with the run time; returns the appended rows."""

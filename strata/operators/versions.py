@@ -42,11 +42,6 @@ def latest_by_key(df: DataFrame, table: str | None = None, key: str = "id",
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def current_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every raw table collapsed to its current version per id."""
-    return {name: latest_by_key(df, name) for name, df in raw.items()}
-
-
 def export_dedup(df: DataFrame, id_columns: tuple[str, ...] = ("id", "user_id", "game_id")) -> DataFrame:
     """One copy of each identical row, ids lower-cased first; NULL equals NULL.
 

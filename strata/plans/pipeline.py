@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from strata.operators.versions import latest_by_key
 
 from strata.operators.marts import BUILDERS
 from strata.operators.joins import JoinPolicy
-from strata.plans.warehouse import Warehouse
+from strata.plans.warehouse import Warehouse, new_load_id
 from strata.session import as_utc, new_scratch_path, use_utc, utc_now
 from strata.sources.files import Extracts
 from strata.plans.views import current_of
@@ -69,7 +69,8 @@ def raw_stage(spark: SparkSession, extracts: Extracts, wh: Warehouse, since: dt.
     repeatable on its own, so a run stopped part-way is completed by running it again.
     """
     specs = DIMENSIONS + FACTS
-    loads = _concurrently([lambda spec=spec: wh.load_table(spec, extracts[spec.name], since, run_ts)
+    sources = {spec.name: extracts[spec.name] for spec in specs}  # a bad schema raises before any write
+    loads = _concurrently([lambda spec=spec: wh.load_table(spec, sources[spec.name], since, run_ts)
                            for spec in specs], parallel)
     audit = []
     for spec, load in zip(specs, loads):
@@ -91,9 +92,9 @@ def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPoli
     The three rebuilds write separate version folders concurrently; each becomes current only
     when its registry row is appended, which happens one mart at a time after all are written.
     """
-    build = _build_id(run_ts)
-    wh.record_inputs(build, ALL_TABLES)
-    current = current_raw(wh)
+    build, view = new_load_id(run_ts), wh.pinned()
+    view.record_inputs(build)
+    current = current_raw(view)
     names = list(MARTS)
     frames = [BUILDERS[name](current, run_ts, policy) for name in names]
     versions = _concurrently([lambda n=n, f=f: wh.write_mart_files(n, f, run_ts)
@@ -103,10 +104,6 @@ def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPoli
     return dict(zip(names, versions))
 
 
-def _build_id(run_ts: dt.datetime) -> str:
-    return f"{run_ts.strftime('%Y%m%dT%H%M%S%fZ')}-{uuid.uuid4().hex[:8]}"
-
-
 MART_FACT = {"fact_purchases": "purchases", "fact_reviews": "reviews", "fact_sessions": "game_sessions"}
 
 
@@ -119,9 +116,9 @@ def _attributes_changed(old: DataFrame, new: DataFrame, key: str = "id") -> Data
     return j.where(~F.col("a").eqNullSafe(F.col("b"))).select("k")
 
 
-def affected_months(wh: Warehouse, prev_loads: dict[str, set[str]],
+def affected_months(wh: Warehouse, before: dict[str, dict[str, list[str]]],
                     policy: JoinPolicy = JoinPolicy()) -> dict[str, list[int]]:
-    """Months of each mart whose rows can differ from the mart built from ``prev_loads``.
+    """Months of each mart whose rows can differ from the mart built from the loads in ``before``.
 
     A month is affected when any version of a fact loaded since then falls in it (old or new
     versions, found through the fact ids), or when one of its current rows, read from the stored
@@ -130,74 +127,65 @@ def affected_months(wh: Warehouse, prev_loads: dict[str, set[str]],
     from strata.operators.marts import developer_names, game_attributes, genre_names, user_attributes
 
     raw = {spec.name: wh.read_raw(spec, with_load_id=True) for spec in ALL_TABLES}
-    old_raw = {name: df.where(F.col(LOAD_ID).isin(sorted(prev_loads.get(name, set())))).drop(LOAD_ID)
-               for name, df in raw.items()}
-    new_cur = current_raw(wh)
-    old_cur = {name: latest_by_key(df, name) for name, df in old_raw.items()}
-
-    def attrs(cur):
-        genres, devs = genre_names(cur["genres"]), developer_names(cur["developers"])
-        return user_attributes(cur["users"]), game_attributes(cur["games"], genres, devs, policy)
-
-    (old_users, old_games), (new_users, new_games) = attrs(old_cur), attrs(new_cur)
-    users = _attributes_changed(old_users, new_users).withColumnRenamed("k", "user_id")
-    games = _attributes_changed(old_games, new_games).withColumnRenamed("k", "game_id")
+
+    def attributes(current):
+        genres, devs = genre_names(current["genres"]), developer_names(current["developers"])
+        return user_attributes(current["users"]), game_attributes(current["games"], genres, devs, policy)
+
+    new_users, new_games = attributes(current_raw(wh))
     parts = []
-    for mart, table in MART_FACT.items():
-        spec = BY_NAME[table]
-        fresh = raw[table].where(~F.col(LOAD_ID).isin(sorted(prev_loads.get(table, set()))))
-        changed_ids = fresh.select("id").distinct()
+    for mart, loads in before.items():
+        table = MART_FACT[mart]
+        old_users, old_games = attributes({
+            name: latest_by_key(df.where(F.col(LOAD_ID).isin(loads.get(name, []))).drop(LOAD_ID), name)
+            for name, df in raw.items()})
+        users = _attributes_changed(old_users, new_users).withColumnRenamed("k", "user_id")
+        games = _attributes_changed(old_games, new_games).withColumnRenamed("k", "game_id")
+        changed_ids = raw[table].where(~F.col(LOAD_ID).isin(loads.get(table, []))).select("id").distinct()
         fact_months = raw[table].join(changed_ids, "id", "left_semi").select(
-            C.month_key(spec.event_time).alias(MONTH))
+            C.month_key(BY_NAME[table].event_time).alias(MONTH))
         stored = wh.read_mart(mart, with_month=True)
         dim_months = (stored.join(users, "user_id", "left_semi").select(MONTH)
                       .unionByName(stored.join(games, "game_id", "left_semi").select(MONTH)))
         parts.append(fact_months.unionByName(dim_months).select(F.lit(mart).alias("mart"), MONTH))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    out: dict[str, list[int]] = {mart: [] for mart in MART_FACT}
-    # one job for all marts; at most one row per mart and calendar month reaches the driver
-    for mart, month in union.where(F.col(MONTH).isNotNull()).distinct().collect():
-        out[mart].append(month)
+    out: dict[str, list[int]] = {mart: [] for mart in before}
+    if parts:
+        # one job for all marts; at most one row per mart and calendar month reaches the driver
+        for mart, month in reduce(DataFrame.unionByName, parts).where(F.col(MONTH).isNotNull()).distinct().collect():
+            out[mart].append(month)
     return {mart: sorted(ms) for mart, ms in out.items()}
 
 
 def mart_stage_incremental(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPolicy(),
                            parallel: int = PARALLEL_LOADS) -> dict[str, list[int]]:
-    """Rebuild only the months of each mart that the loads since the last mart stage can change.
+    """Rebuild only the months of each mart that the loads since its own last build can change.
 
     Gives the same mart contents as a full rebuild (months left alone keep their earlier
-    ``_updated_at``). Without an earlier mart stage it is a full rebuild. Returns the months
-    rebuilt per mart.
+    ``_updated_at``). The loads are fixed once at the start, and each mart remembers those that it was
+    built from, so a stage that stops part-way is completed by the next one. A mart without an earlier
+    build is built whole. Returns the months rebuilt per mart, none for a whole mart.
     """
     use_utc(wh.spark)
-    prev_build, prev_loads = wh.last_build_inputs()
-    if prev_build is None:
-        mart_stage(wh, run_ts, policy, parallel)
-        return {name: [] for name in MARTS}
-    months = affected_months(wh, prev_loads, policy)
-    build = _build_id(run_ts)
-    wh.record_inputs(build, ALL_TABLES)
-    raw = {spec.name: wh.read_raw(spec) for spec in ALL_TABLES}
+    build, view = new_load_id(run_ts), wh.pinned()
+    before = {mart: wh.last_inputs(mart) for mart in MARTS}
+    months = affected_months(view, {mart: loads for mart, loads in before.items() if loads is not None}, policy)
+    view.record_inputs(build)
     tasks, names = [], []
-    for mart, ms in months.items():
-        if not ms:
-            continue
-        table = MART_FACT[mart]
-        spec = BY_NAME[table]
-        in_months = C.month_key(spec.event_time).isin(ms)
-        ids = raw[table].where(in_months).select("id").distinct()
-        facts = latest_by_key(raw[table].join(ids, "id", "left_semi"), table).where(in_months)
-        current = current_raw(wh)
-        current[table] = facts
+    for mart in MARTS:
+        current = current_raw(view)
+        if mart in months:
+            if not months[mart]:
+                continue
+            spec = BY_NAME[MART_FACT[mart]]
+            raw, in_months = view.read_raw(spec), C.month_key(spec.event_time).isin(months[mart])
+            ids = raw.where(in_months).select("id").distinct()
+            current[spec.name] = latest_by_key(raw.join(ids, "id", "left_semi"), spec.name).where(in_months)
         frame = BUILDERS[mart](current, run_ts, policy)
         tasks.append(lambda m=mart, f=frame: wh.write_mart_files(m, f, run_ts))
         names.append(mart)
-    versions = _concurrently(tasks, parallel)
-    for mart, version in zip(names, versions):
-        wh.register_mart(mart, version, run_ts, months=months[mart], build=build)
-    return months
+    for mart, version in zip(names, _concurrently(tasks, parallel)):
+        wh.register_mart(mart, version, run_ts, months=months.get(mart), build=build)
+    return {mart: months.get(mart, []) for mart in MARTS}
 
 
 def _audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -9,8 +9,9 @@ Layout::
 
 Rules that make runs safe to repeat or restart:
 
-* A load writes only its own ``_load_id`` folder, so rewriting the same load after a failure
-  replaces it instead of doubling it, and earlier loads are never touched.
+* Every load gets an id of its own and writes only its own ``_load_id`` folder, so no load can touch
+  an earlier one. A run that is repeated appends again; readers take each key's current version.
+* A compaction lists the loads that it replaces. Reads skip those and no others.
 * No write ever targets a path the same job reads.
 * A mart rebuild goes to a new version folder, and becomes current only after its files are
   committed, by appending one row to ``mart_versions``. Readers therefore see the previous or the
@@ -33,7 +34,7 @@ from pyspark.errors import AnalysisException
 
 from strata.functions import columns as C
 from strata.operators import ingest
-from strata.tables import LOAD_ID, MARTS, MONTH, TableSpec, staged_schema
+from strata.tables import ALL_TABLES, LOAD_ID, MARTS, MONTH, TableSpec, staged_schema
 from strata.session import utc_now
 
 # One row per committed mart version; ``month`` is NULL for a full rebuild, else the one month
@@ -55,17 +56,21 @@ INPUTS_SCHEMA = T.StructType([
 ])
 
 
+# The loads that each compacted load stands for.
 COMPACTIONS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("load_id", T.StringType()),
+    T.StructField("replaced", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
 MAX_RECORDS_PER_FILE = 5_000_000
+COMPACTED = "compacted-"
 
 
-def load_id_of(run_ts: dt.datetime) -> str:
-    return run_ts.strftime("%Y%m%dT%H%M%S%fZ")
+def new_load_id(run_ts: dt.datetime) -> str:
+    """An id that no other load has, even one with the same run time."""
+    return f"{run_ts.strftime('%Y%m%dT%H%M%S%fZ')}-{uuid.uuid4().hex[:12]}"
 
 
 @dataclass(frozen=True)
@@ -82,7 +87,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._compactions: dict[str, str] | None = None
+        self._loads: dict[str, list[str]] | None = None
+
+    def pinned(self) -> Warehouse:
+        """The same warehouse with its raw loads fixed: loads that land later are not seen."""
+        view = Warehouse(self.spark, self.root)
+        view._loads = {spec.name: self.load_ids(spec) for spec in ALL_TABLES}
+        return view
 
     # ---- paths
     def tmp_path(self, table: str) -> str:
@@ -137,7 +148,7 @@ class Warehouse:
 
     # ---- raw
     def append_raw(self, spec: TableSpec, rows: DataFrame, load_id: str) -> int:
-        """Write one load of ``raw.<table>``; repeating the same load id replaces, never doubles."""
+        """Write one load of ``raw.<table>``; only a replay of the same stream batch reuses an id."""
         path = self.raw_load_path(spec.name, load_id)
         rows.select([f.name for f in spec.raw.fields]).write.mode("overwrite").parquet(path)
         return self._count(path, spec.raw)
@@ -145,42 +156,39 @@ class Warehouse:
     def read_raw(self, spec: TableSpec, with_load_id: bool = False) -> DataFrame:
         """All loads of ``raw.<table>`` that still matter.
 
-        After a compaction, loads older than it are left on disk but pruned by a filter on the
-        ``_load_id`` partition column, so their files are never read again.
+        Loads that a compaction replaced stay on disk but are pruned by a filter on the ``_load_id``
+        partition column, so their files are never read again. A compacted load counts only once it is
+        registered.
         """
         schema = T.StructType(spec.raw.fields + [T.StructField(LOAD_ID, T.StringType())])
         df = self._read(self.raw_path(spec.name), schema, base=True)
         if df is None:
             df = self.spark.createDataFrame([], schema)
-        since = self.last_compaction(spec.name)
-        if since is not None:
-            df = df.where(F.col(LOAD_ID) >= F.lit(since))
+        if self._loads is not None:
+            df = df.where(F.col(LOAD_ID).isin(self._loads[spec.name]))
+        else:
+            done = self._read(self.compactions_path, COMPACTIONS_SCHEMA)
+            rows = [] if done is None else done.where(F.col("table_name") == spec.name).select("load_id", "replaced").collect()
+            ready, replaced = {r.load_id for r in rows}, {r.replaced for r in rows}
+            df = df.where((~F.col(LOAD_ID).startswith(COMPACTED) | F.col(LOAD_ID).isin(sorted(ready)))
+                          & ~F.col(LOAD_ID).isin(sorted(replaced)))
         return df if with_load_id else df.drop(LOAD_ID)
 
-    def last_compaction(self, table: str) -> str | None:
-        """The newest compacted load of a table; the (tiny) registry is read once per object."""
-        if self._compactions is None:
-            reg = self._read(self.compactions_path, COMPACTIONS_SCHEMA)
-            self._compactions = {} if reg is None else dict(
-                reg.groupBy("table_name").agg(F.max("load_id")).collect())
-        return self._compactions.get(table)
-
     def compact_raw(self, spec: TableSpec) -> str:
-        """Write the current version of every key as one new load, and prune older loads from reads.
+        """Write the current version of every key as one new load that replaces the loads it was made from.
 
-        Rows keep their own ``_loaded_at``, so version order and every mart stay exactly the same;
-        later loads keep winning over compacted rows. Nothing is deleted. The compacted load sorts
-        after every existing load, so runs must keep increasing ``run_ts``, as they do.
+        Rows keep their own ``_loaded_at``, so version order and every mart stay exactly the same. Nothing is
+        deleted, and a load that lands meanwhile or later is read as before, whatever its run time.
         """
         from strata.operators.versions import latest_by_key
 
-        raw = self.read_raw(spec, with_load_id=True)
-        newest = raw.agg(F.max(LOAD_ID)).first()[0] or "0"
-        load_id = f"{newest}-compacted"
-        self.append_raw(spec, latest_by_key(raw.drop(LOAD_ID), spec.name), load_id)
-        self.spark.createDataFrame([(spec.name, load_id, utc_now())], COMPACTIONS_SCHEMA) \
+        loads = self.load_ids(spec)
+        raw = self.read_raw(spec, with_load_id=True).where(F.col(LOAD_ID).isin(loads)).drop(LOAD_ID)
+        load_id = f"{COMPACTED}{uuid.uuid4().hex[:12]}"
+        self.append_raw(spec, latest_by_key(raw, spec.name), load_id)
+        rows = [(spec.name, load_id, load, utc_now()) for load in loads]
+        self.spark.createDataFrame(rows or [(spec.name, load_id, None, utc_now())], COMPACTIONS_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.compactions_path)
-        self._compactions = None
         return load_id
 
     def read_raw_load(self, spec: TableSpec, load_id: str) -> DataFrame:
@@ -189,7 +197,7 @@ class Warehouse:
     def load_table(self, spec: TableSpec, source: DataFrame, since: dt.datetime | None,
                    run_ts: dt.datetime) -> TableLoad:
         """Load one table the way the run does: dimensions straight to raw, facts through tmp."""
-        load_id = load_id_of(run_ts)
+        load_id = new_load_id(run_ts)
         batch = ingest.batch(spec, source, since)
         if not spec.is_fact:
             n = self.append_raw(spec, ingest.stamp(batch, run_ts), load_id)
@@ -215,14 +223,13 @@ class Warehouse:
     def write_mart_files(self, mart: str, df: DataFrame, run_ts: dt.datetime) -> str:
         """Write a full rebuild into a new version folder; readers do not see it yet."""
         schema, date_col = MARTS[mart]
-        version = f"{load_id_of(run_ts)}-{uuid.uuid4().hex[:8]}"
+        version = new_load_id(run_ts)
         path = self.mart_path(mart, version)
         out = df.withColumn(MONTH, C.month_key(date_col))
-        # No shuffle for the layout: each task sorts its rows by month and date and writes one
-        # file per month it holds. A month is never funnelled through a single task (a month is a
-        # twenty-fourth of the data), and the date order gives Parquet min/max statistics that let
-        # date filters skip row groups inside a month.
-        (out.sortWithinPartitions(MONTH, date_col)
+        # Rebalancing brings a month's rows together in tasks of an even size, so that the number of files
+        # follows that of the rows; adaptive execution splits a large month. The date order gives Parquet
+        # statistics that let date filters skip row groups inside a month.
+        (out.hint("rebalance", MONTH).sortWithinPartitions(MONTH, date_col)
             .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy(MONTH).parquet(path))
         return version
@@ -239,35 +246,28 @@ class Warehouse:
         self.spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(self.registry_path)
 
-    def record_inputs(self, build: str, tables) -> None:
-        """Remember which raw loads a mart stage read, for the next incremental stage."""
-        parts = [self.read_raw(spec, with_load_id=True).select(
-            F.lit(build).alias("build"), F.lit(spec.name).alias("table_name"), F.col(LOAD_ID).alias("load_id"))
-            .distinct() for spec in tables]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        union.coalesce(1).write.mode("append").parquet(self.inputs_path)
-
-    def last_build_inputs(self) -> tuple[str | None, dict[str, set[str]]]:
-        """The newest mart stage that recorded its inputs, and the loads it read per table."""
+    def record_inputs(self, build: str) -> None:
+        """Remember the loads that a mart stage reads through this pinned view."""
+        rows = [(build, table, load) for table, loads in self._loads.items() for load in loads]
+        self.spark.createDataFrame(rows, INPUTS_SCHEMA).coalesce(1).write.mode("append").parquet(self.inputs_path)
+
+    def last_inputs(self, mart: str) -> dict[str, list[str]] | None:
+        """The loads per table that the current contents of a mart were built from; None if unknown."""
         reg = self._read(self.registry_path, REGISTRY_SCHEMA)
         inputs = self._read(self.inputs_path, INPUTS_SCHEMA)
         if reg is None or inputs is None:
-            return None, {}
-        row = (reg.where(F.col("build").isNotNull()).orderBy(F.col("committed_at").desc())
-               .select("build").limit(1).collect())
-        if not row:
-            return None, {}
-        build = row[0][0]
-        loads: dict[str, set[str]] = {}
-        for table, load in inputs.where(F.col("build") == build).select("table_name", "load_id").collect():
-            loads.setdefault(table, set()).add(load)
-        return build, loads
-
-    def load_ids(self, spec: TableSpec) -> set[str]:
+            return None
+        row = reg.where(F.col("mart") == mart).orderBy(F.desc("committed_at")).select("build").first()
+        if row is None or row.build is None:
+            return None
+        loads: dict[str, list[str]] = {}
+        for table, load in inputs.where(F.col("build") == row.build).select("table_name", "load_id").collect():
+            loads.setdefault(table, []).append(load)
+        return loads
+
+    def load_ids(self, spec: TableSpec) -> list[str]:
         """The loads of a raw table that reads see (one row per load comes back, not the data)."""
-        return {r[0] for r in self.read_raw(spec, with_load_id=True).select(LOAD_ID).distinct().collect()}
+        return sorted(r[0] for r in self.read_raw(spec, with_load_id=True).select(LOAD_ID).distinct().collect())
 
     def mart_layout(self, mart: str) -> tuple[str | None, dict[int, str]]:
         """The current full version of a mart and the months later partial rebuilds replaced."""
@@ -284,9 +284,6 @@ class Warehouse:
                 months[month] = version
         return full, months
 
-    def current_version(self, mart: str) -> str | None:
-        return self.mart_layout(mart)[0]
-
     def read_mart(self, mart: str, with_month: bool = False) -> DataFrame:
         """The current contents of a mart; ``_month`` is its partition column.
 

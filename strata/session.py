@@ -47,3 +47,9 @@ def as_utc(value: dt.datetime | str | None) -> dt.datetime | None:
     if value.tzinfo is None:
         return value.replace(tzinfo=dt.timezone.utc)
     return value.astimezone(dt.timezone.utc)
+
+
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """State without an end to its lifetime grows with the keys seen, so it belongs on disk, not in the heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

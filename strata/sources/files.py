@@ -99,11 +99,6 @@ class Extracts:
         raise AttributeError(table)
 
 
-def snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A dimension read whole; the cut-off never applies to dimensions."""
-    return read_extract(spark, folder, table)
-
-
 def increment(df: DataFrame, event_time: str, since: dt.datetime | None) -> DataFrame:
     """Rows whose event time is at or after ``since`` (inclusive, no upper bound).
 

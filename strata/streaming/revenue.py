@@ -1,7 +1,7 @@
 """Live hourly revenue from a stream of purchase export files.
 
-Copies of one purchase are dropped by a streaming de-duplication on (id, event time) whose state
-is bounded by the watermark. Each micro-batch then adds its new purchases to hourly totals as a
+Copies of one purchase are dropped by a streaming de-duplication on (id, event time). It has no
+watermark, so no row is ever too late; its state, one key a purchase, is kept on disk. Each micro-batch then adds its new purchases to hourly totals as a
 partial aggregate written under its batch id; the totals are the sum of the partials, so a row
 arriving weeks late simply adds to its own (old) hour. A replayed batch overwrites its own
 partial, and the de-duplication state lives in the checkpoint, so restarts never double count.
@@ -15,10 +15,9 @@ from pyspark.sql import types as T
 
 from strata.functions import columns as C
 from strata.operators import ingest
+from strata.session import keep_stream_state_on_disk, use_utc
 from strata.tables import PURCHASES
 
-LATENESS = "45 days"  # rows arrive at most 40 days after purchased_at
-
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
@@ -37,7 +36,7 @@ def purchase_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 def unique_purchases(stream: DataFrame) -> DataFrame:
     return (ingest.stage_purchases(stream).where(F.col("purchased_at").isNotNull())
-            .withWatermark("purchased_at", LATENESS).dropDuplicates(["id", "purchased_at"]))
+            .dropDuplicates(["id", "purchased_at"]))
 
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
@@ -50,6 +49,10 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
 
 def start_purchase_revenue_hourly(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                                   files_per_batch: int | None = None, available_now: bool = True):
+    """Start the live revenue job; partial totals land in ``<out_dir>/partials/batch=<id>``."""
+    use_utc(spark)
+    keep_stream_state_on_disk(spark)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         hourly_partials(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id:010d}")
 
@@ -75,7 +78,6 @@ def hourly_revenue_batch(purchases: DataFrame) -> DataFrame:
 
 def revenue_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly purchases and exact revenue per currency over the whole purchases extract."""
-    from strata.session import use_utc
     from strata.sources.files import Extracts
 
     use_utc(spark)

@@ -16,35 +16,35 @@ from strata.tables import GAME_SESSIONS, GAMES, PURCHASES, BY_NAME
 
 RUN = ts("2026-01-05 03:00:00")
 
-U1 = "b1000000-0000-0000-0000-000000000001"
-U2 = "b1000000-0000-0000-0000-000000000002"
-G1 = "c1000000-0000-0000-0000-000000000001"
-G2 = "c1000000-0000-0000-0000-000000000002"
-D1 = "a1000000-0000-0000-0000-000000000001"
+U1 = "7e5a41c2-90bd-4c1f-8a37-2d6600f1a201"
+U2 = "7e5a41c2-90bd-4c1f-8a37-2d6600f1a202"
+G1 = "3c9f7b10-5d2e-47aa-b6e4-91c05e8d4301"
+G2 = "3c9f7b10-5d2e-47aa-b6e4-91c05e8d4302"
+D1 = "e84d2f66-1b7c-4f09-9d53-c07ab3295f01"
 
 
 def shop(extra_purchases=(), extra_sessions=()):
     """A tiny shop, made up for the test, with a few odd rows: NULLs, upper-case keys, an orphan
     and a repeated copy."""
     return {
-        "genres": [(1, "Action", "action"), (2, "RPG", "rpg")],
-        "developers": [(D1, "PixelForge", None, None)],
-        "users": [(U1, "ann", "ann@example.com", "US", Decimal("5.00"), ts("2023-05-01 00:00:00")),
-                  (U2.upper(), "bob", "bob@example.com", None, Decimal("0.00"), ts("2023-06-01 00:00:00"))],
-        "games": [(G1, "Shadow Realm", D1, 1, Decimal("19.99"), None, ["windows", "mac"], True,
+        "genres": [(1, "Puzzle", "puzzle"), (2, "Racing", "racing")],
+        "developers": [(D1, "Tin Heron Works", None, None)],
+        "users": [(U1, "moss_lantern", "lantern@example.org", "US", Decimal("61.30"), ts("2023-08-19 00:00:00")),
+                  (U2.upper(), "quillfish", "quill@example.org", None, Decimal("0.00"), ts("2023-11-02 00:00:00"))],
+        "games": [(G1, "Marble Orchard", D1, 1, Decimal("31.45"), None, ["linux"], True,
                    ts("2023-01-01 00:00:00"), ts("2023-01-01 00:00:00")),
-                  (G2, "Quest", D1.upper(), 99, Decimal("9.99"), None, None, None,
+                  (G2, "Kite Dispatch", D1.upper(), 99, Decimal("7.20"), None, None, None,
                    ts("2023-01-01 00:00:00"), ts("2023-01-01 00:00:00"))],
-        "purchases": [("d1000000-0000-0000-0000-000000000001", U1, G1, Decimal("19.99"), 0, "USD",
-                       ts("2024-01-05 10:00:00")),
-                      ("d1000000-0000-0000-0000-000000000002", U2, G2.upper(), Decimal("9.99"), 10, "EUR",
+        "purchases": [("52ab8e04-c3d1-4b6f-a9e8-7f14d06c3901", U1, G1, Decimal("31.45"), 0, "USD",
+                       ts("2024-02-11 17:42:00")),
+                      ("52ab8e04-c3d1-4b6f-a9e8-7f14d06c3902", U2, G2.upper(), Decimal("7.20"), 10, "EUR",
                        ts("2024-02-29 23:59:59")),
-                      ("d1000000-0000-0000-0000-000000000003", "n/a", G1, None, None, None,
+                      ("52ab8e04-c3d1-4b6f-a9e8-7f14d06c3903", "n/a", G1, None, None, None,
                        ts("2024-03-01 00:00:00")),
-                      ("d1000000-0000-0000-0000-000000000003", "n/a", G1, None, None, None,
+                      ("52ab8e04-c3d1-4b6f-a9e8-7f14d06c3903", "n/a", G1, None, None, None,
                        ts("2024-03-01 00:00:00"))] + list(extra_purchases),
         "reviews": [],
-        "game_sessions": [("f1000000-0000-0000-0000-000000000001", U1, G1, ts("2024-01-31 23:30:00"),
+        "game_sessions": [("9be6317d-08f4-4e52-b7ca-e35f91a80401", U1, G1, ts("2024-01-31 23:30:00"),
                            ts("2024-02-01 00:45:00"))] + list(extra_sessions),
     }
 
@@ -119,9 +119,9 @@ def test_marts_keep_orphans_and_current_attributes(spark, scratch):
     fp = {r["price_paid"]: r for r in build_fact_purchases(full.current, RUN).collect()}
     assert len(fp) == 3  # two copies of one id collapse, orphans stay
     orphan = fp[None]
-    assert orphan["user_country"] == "" and orphan["game_title"] == "Shadow Realm"
-    eur = fp[Decimal("9.99")]
-    assert eur["genre_name"] == "" and eur["platform"] == [] and eur["developer_name"] == "PixelForge"
+    assert orphan["user_country"] == "" and orphan["game_title"] == "Marble Orchard"
+    eur = fp[Decimal("7.20")]
+    assert eur["genre_name"] == "" and eur["platform"] == [] and eur["developer_name"] == "Tin Heron Works"
     assert eur["year_month"] == "2024-02" and eur["purchase_date"] == dt.date(2024, 2, 29)
     fs = build_fact_sessions(full.current, RUN).collect()[0]
     assert fs["session_date"] == dt.date(2024, 1, 31) and fs["year_month"] == "2024-01"
@@ -156,12 +156,12 @@ def test_bad_step_is_rejected(spark, scratch):
 
 
 def test_checks_find_injected_violations(spark, scratch):
-    bad = [("d1000000-0000-0000-0000-0000000000%02d" % i, U1, G2, Decimal("1.00"), d, "USD",
+    bad = [("52ab8e04-c3d1-4b6f-a9e8-7f14d06c39%02d" % i, U1, G2, Decimal("1.00"), d, "USD",
             ts("2024-05-01 00:00:00")) for i, d in ((10, -1), (11, 0), (12, 100), (13, 101))]
-    bad.append(("d1000000-0000-0000-0000-000000000020", U1, G1, Decimal("1000000.00"), 0, "USDX",
+    bad.append(("52ab8e04-c3d1-4b6f-a9e8-7f14d06c3920", U1, G1, Decimal("1000000.00"), 0, "USDX",
                 ts("2024-05-02 00:00:00")))
     same = ts("2024-05-03 10:00:00")
-    sessions = [("f1000000-0000-0000-0000-000000000002", U1, G1, same, same)]
+    sessions = [("9be6317d-08f4-4e52-b7ca-e35f91a80402", U1, G1, same, same)]
     folder = write_extracts(spark, scratch, shop(bad, sessions))
     tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in BY_NAME}
     ranges = {(r["row_key"][-2:], r["value"]) for r in quality.check_range(tables).collect()}
@@ -172,7 +172,7 @@ def test_checks_find_injected_violations(spark, scratch):
     pairs = quality.check_unique_pair(tables).collect()
     assert {(r["table_name"], r["ids"]) for r in pairs} == {("purchases", 4), ("purchases", 2)}
     pk = {r["row_key"]: r["rows"] for r in quality.check_primary_key(tables).collect()}
-    assert pk == {"d1000000-0000-0000-0000-000000000003": 2}
+    assert pk == {"52ab8e04-c3d1-4b6f-a9e8-7f14d06c3903": 2}
     fk = {(r["table_name"], r["rule"], r["value"]) for r in quality.check_foreign_key(tables).collect()}
     assert fk == {("games", "foreign_key:genre_id", "99"), ("purchases", "foreign_key:user_id", "n/a")}
     nn = {(r["table_name"], r["rule"]) for r in quality.check_not_null(tables).collect()}

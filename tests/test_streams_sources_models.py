@@ -179,3 +179,25 @@ def test_text_classifier_learns_a_real_signal(spark, scratch):
     probe = probe.withColumn("text", models.fold_text("body"))
     p = [r[0] for r in model.transform(probe).select(models.vector_to_array("probability")[1]).collect()]
     assert abs(p[0] - p[1]) < 1e-12
+
+
+def test_streams_take_rows_of_any_age_and_new_checkpoints(spark, scratch):
+    """Rows made up for the test: a recent one lands first, one from a year before after it."""
+    from helpers import ts
+
+    new, old = ts("2025-12-01 10:00:00"), ts("2024-11-03 08:00:00")
+    start = {
+        "purchases": lambda: revenue.start_purchase_revenue_hourly(spark, f"{scratch}/purchases/*", f"{scratch}/r", f"{scratch}/rc"),
+        "game_sessions": lambda: sessions.start_session_minutes_daily(spark, f"{scratch}/game_sessions/*", f"{scratch}/m", f"{scratch}/mc"),
+    }
+    for n, at in enumerate((new, old)):
+        rows = {"purchases": (ingest.PURCHASES, (f"p{n}", "u", "g", None, 0, "USD", at)),
+                "game_sessions": (GAME_SESSIONS, (f"s{n}", "u", "g", at, at + dt.timedelta(minutes=30)))}
+        for table, (spec, row) in rows.items():
+            spark.createDataFrame([row], spec.source).write.parquet(f"{scratch}/{table}/{n}")
+            start[table]().awaitTermination()
+    assert revenue.read_purchase_revenue_hourly(spark, f"{scratch}/r").count() == 2
+    assert {r.minutes for r in sessions.read_session_minutes_daily(spark, f"{scratch}/m").collect()} == {30}
+    for n in range(2):
+        sessions.append_sessions_to_raw(spark, f"{scratch}/game_sessions/*", f"{scratch}/wh", f"{scratch}/check{n}").awaitTermination()
+    assert Warehouse(spark, f"{scratch}/wh").read_raw(GAME_SESSIONS).count() == 4
