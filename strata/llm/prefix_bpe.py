@@ -9,6 +9,7 @@ ids. Time is linear in the length of a piece, however long it is.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from functools import lru_cache
 
@@ -122,16 +123,23 @@ def _token_array(path: str) -> pa.Array:
     return pa.array(vocabulary.token_bytes(path), pa.binary())
 
 
+@lru_cache(maxsize=1)
+def _numerals(size: int) -> pa.Array:
+    return pa.array([str(i).encode() for i in range(size)], pa.binary())
+
+
+def _joined(ids: pa.Array, names: pa.Array, between: bytes) -> pa.Array:
+    """For each list of ids, their names in a row."""
+    sizes = pc.list_value_length(ids).to_numpy()
+    held = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), names.take(ids.flatten()))
+    return pc.binary_join(held, between)
+
+
 def decode_ids(ids: pa.Array, path: str) -> pa.Array:
     """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
-    tokens = _token_array(path)
     done = [pa.array([], pa.string())]
     for start, stop in _list_slices(ids):
-        part = ids.slice(start, stop - start)
-        sizes = pc.list_value_length(part).to_numpy()
-        held = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
-                                        tokens.take(part.flatten()))
-        raw = pc.binary_join(held, b"")
+        raw = _joined(ids.slice(start, stop - start), _token_array(path), b"")
         try:
             done.append(raw.cast(pa.string()))
         except pa.ArrowInvalid:
@@ -173,16 +181,31 @@ def encode_documents(docs: DataFrame, path: str | None = None, text: str = "text
     return docs.withColumn(to, encode(docs[text], path or vocabulary.default_path()))
 
 
+def digests(ids: Column, path: str) -> Column:
+    """A struct of each list's length and SHA-256 (as decimal ids with commas), and that of the decoded text.
+
+    Put around encode() it takes the ids inside the same Python process, so that Spark doesn't copy them.
+    """
+    sha = lambda x: hashlib.sha256(x.as_buffer()).hexdigest()
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def run(lists: pa.Array) -> pa.Array:
+        written, decoded = [], []
+        for start, stop in _list_slices(lists):
+            part = lists.slice(start, stop - start)
+            written += map(sha, _joined(part, _numerals(len(_token_array(path))), b","))
+            decoded += map(sha, decode_ids(part, path))
+        sizes = pc.list_value_length(lists).cast(pa.int64())
+        return pa.StructArray.from_arrays([sizes, pa.array(written, pa.string()), pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return run(ids)
+
+
 def round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, the digest of its ids and that of the text decoded from them.
 
     The last one equals the digest of the document's own text, since byte-level encoding loses nothing.
     """
     path = vocabulary.default_path()
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    coded = encode_documents(docs, path).select("doc_id", "ids")
-    return coded.withColumn("decoded", decode(F.col("ids"), path)).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return docs.select("doc_id", digests(encode(F.col("text"), path), path).alias("found")).select("doc_id", "found.*")
