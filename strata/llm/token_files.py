@@ -10,7 +10,6 @@ canonical code follows.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,24 +29,31 @@ END_ID = 2
 AT_ONCE = 2 << 20
 
 
-def _parts(lists: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Ranges of rows with about AT_ONCE ids, with their lists' bounds and ids."""
-    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy().astype(np.int64))])
+def _ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and the bounds of each row's."""
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(packed).to_numpy().astype(np.int64))])
+    first = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset]
+    data = packed.buffers()[2]
+    return np.frombuffer(data, "<i4", ends[-1] // 4, first) if ends[-1] else np.zeros(0, np.int32), ends // 4
+
+
+def _parts(packed: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ranges of rows with about AT_ONCE ids, with the bounds of each row's and the ids."""
+    ids, ends = _ids(packed)
     start = 0
-    while start < len(lists):
+    while start < len(packed):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + AT_ONCE, side="right")) - 1)
-        part = lists.slice(start, stop - start)
-        yield part, ends[start:stop + 1] - ends[start], part.flatten().to_numpy()
+        yield packed.slice(start, stop - start), ends[start:stop + 1] - ends[start], ids[ends[start]:ends[stop]]
         start = stop
 
 
 def id_counts(tokens: DataFrame, ids: str = "ids") -> DataFrame:
-    """How often each id occurs in all lists."""
+    """How often each id occurs in all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(batch.column(0).flatten().to_numpy())
+            found = np.bincount(_ids(batch.column(0))[0])
             if len(found) > len(total):
                 total, found = found, total
             total[:len(found)] += found
@@ -75,12 +81,12 @@ def _pack(ids: Column, lengths: bytes) -> Column:
 
 
 def _unpack(payload: Column, checkpoints: Column, n_tokens: Column, lengths: bytes) -> Column:
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def unpack(payloads: pa.Array, marks: pa.Array, counts: pa.Array) -> pa.Array:
         code = huffman.Code(np.frombuffer(lengths, np.uint8))
         sizes = counts.to_numpy()
         ends, start = np.concatenate([[0], np.cumsum(sizes)]), 0
-        done = [pa.array([], pa.list_(pa.int32()))]
+        done = [pa.array([], pa.binary())]
         while start < len(payloads):
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + AT_ONCE, side="right")) - 1)
             held, at = payloads.slice(start, stop - start), marks.slice(start, stop - start)
@@ -88,7 +94,8 @@ def _unpack(payload: Column, checkpoints: Column, n_tokens: Column, lengths: byt
             begins = np.concatenate([[0], np.cumsum(pc.list_value_length(at).to_numpy().astype(np.int64))])
             data = np.frombuffer(b"".join(held.to_pylist()), np.uint8)
             symbols = code.unpack(data, first, at.flatten().to_numpy(), begins, sizes[start:stop])
-            done.append(pa.ListArray.from_arrays(pa.array((ends[start:stop + 1] - ends[start]).astype(np.int32)), pa.array(symbols)))
+            done.append(pa.Array.from_buffers(pa.binary(), stop - start, [
+                None, pa.py_buffer(((ends[start:stop + 1] - ends[start]) * 4).astype(np.int32)), pa.py_buffer(symbols.astype("<i4"))]))
             start = stop
         return pa.concat_arrays(done)
 
@@ -98,11 +105,12 @@ def _unpack(payload: Column, checkpoints: Column, n_tokens: Column, lengths: byt
 def write(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "ids") -> None:
     """Writes every row's ids at `path` in ascending order of `key`; rows without a key come first.
 
-    `tokens` is read three times, so pass a stored table. A null list counts as empty. The key's range
+    Ids are little-endian 32-bit integers in a row. `tokens` is read three times, so pass a stored table. A
+    null counts as no ids. The key's range
     is cut at approximate quantiles, so files are of about equal length.
     """
     spark = tokens.sparkSession
-    tokens = tokens.select(F.col(key).alias("key"), F.coalesce(ids, F.array().cast("array<int>")).alias("ids"))
+    tokens = tokens.select(F.col(key).alias("key"), F.coalesce(ids, F.lit(b"")).alias("ids"))
     counts = id_counts(tokens).collect()  # one row an id of the vocabulary at most
     total = np.zeros(max([0, *(r.id for r in counts)]) + 1, np.int64)
     total[[r.id for r in counts]] = [r.n for r in counts]
@@ -114,13 +122,13 @@ def write(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "ids") -
     part = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))), lambda x: x < F.col("key"))) if bounds else F.lit(0)
     (tokens.withColumn("part", F.when(F.col("key").isNull(), 0).otherwise(part))
      .withColumn("packed", _pack(F.col("ids"), lengths.tobytes()))
-     .select("part", "key", F.size("ids").cast("long").alias("n_tokens"), "packed.*")
+     .select("part", "key", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "packed.*")
      .repartition(files, "part").sortWithinPartitions("part", "key", "n_tokens")
      .write.partitionBy("part").option("compression", "none").parquet(f"{path}/tokens"))
 
 
 def read(spark: SparkSession, path: str, key_type: str = "bigint") -> DataFrame:
-    """The files' rows: part, row (place in the part), key, n_tokens and ids; none if no row was written."""
+    """The files' rows: part, row (place in the part), key, n_tokens and ids, as given to write(); none if no row was written."""
     lengths = bytes(spark.read.parquet(f"{path}/codes").first().lengths)
     kinds = f"key {key_type}, n_tokens bigint, payload binary, checkpoints array<bigint>, part int"
     rows = spark.read.schema(kinds).parquet(f"{path}/tokens").select("*", F.col("_metadata.row_index").alias("row"))
@@ -141,18 +149,6 @@ def with_starts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("here", here).join(before, "part").withColumn("start", F.col("before") + F.col("here")).drop("before", "here")
 
 
-def _crc32(ids: Column) -> Column:
-    """The unsigned CRC-32 of each list as little-endian 32-bit integers."""
-
-    @F.arrow_udf("bigint")
-    def crc(lists: pa.Array) -> pa.Array:
-        raw = memoryview(lists.flatten().to_numpy().astype("<u4").tobytes())
-        ends = (4 * np.cumsum(pc.list_value_length(lists).to_numpy().astype(np.int64))).tolist()
-        return pa.array([zlib.crc32(raw[a:b]) for a, b in zip([0, *ends], ends)], pa.int64())
-
-    return crc(ids)
-
-
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the ids of all documents to compressed files, each document closed by id 2, reads the files
     back, and returns where each document's ids start, their number and their CRC-32.
@@ -160,9 +156,9 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     A null text counts as empty and so has the closing id alone.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    ids = F.array_append(vocabulary.encode_column(F.col("text"), vocabulary.default_path()), F.lit(END_ID))
+    ids = vocabulary.packed_column(F.col("text"), vocabulary.default_path(), END_ID)
     path = session.new_scratch_path(spark, "tokens")
     docs.select("doc_id", ids.alias("ids")).write.option("compression", "zstd").parquet(f"{path}/plain")
     write(spark.read.parquet(f"{path}/plain"), f"{path}/packed")
-    rows = read(spark, f"{path}/packed").withColumn("ids_crc32", _crc32(F.col("ids"))).drop("ids")
+    rows = read(spark, f"{path}/packed").withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return with_starts(rows).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")

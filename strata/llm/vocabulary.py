@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from strata.llm import pieces
 
 #: Pieces that a worker remembers; the rest are encoded again when they return.
 REMEMBERED = 600_000
+#: Bytes of text that are encoded at once: more share their distinct pieces, fewer take less memory.
+AT_ONCE = 8 << 20
 
 
 def default_path(name: str = "byte_bpe_50k.json") -> str:
@@ -46,7 +49,7 @@ class TextEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; `texts` holds no nulls."""
         done = [pa.array([], pa.list_(pa.int32()))]
-        for start, stop in pieces.text_slices(texts):
+        for start, stop in pieces.text_slices(texts, AT_ONCE):
             found, before = pieces.split(texts.slice(start, stop - start))
             coded = found.dictionary_encode()
             ids = self._ids_of(coded.dictionary.to_pylist())
@@ -96,11 +99,18 @@ def token_bytes(path: str) -> list[bytes]:
     return [held.get(i, b"") for i in range(max(held) + 1)]
 
 
-def encode_column(text: Column, path: str) -> Column:
-    """The ids of a text column as an array; a null text counts as empty."""
+def packed_column(text: Column, path: str, end: int) -> Column:
+    """The ids of a text column and the id `end`, as little-endian 32-bit integers in a row.
 
-    @F.arrow_udf("array<int>")
+    Spark hands such bytes on without touching each id. A null text counts as empty.
+    """
+
+    @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return library_encoder(path)(texts)
+        ids = library_encoder(path)(texts)
+        closes = np.cumsum(pc.list_value_length(ids).to_numpy().astype(np.int64))
+        raw = np.insert(ids.flatten().to_numpy(), closes, end).astype("<i4")
+        ends = np.concatenate([[0], closes + np.arange(1, len(closes) + 1)]) * 4
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(raw)])
 
     return encode(F.coalesce(text, F.lit("")))

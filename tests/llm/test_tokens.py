@@ -77,16 +77,17 @@ def test_token_files_round_trip_in_order(spark, scratch, monkeypatch):
     want = {i: [draw.randrange(900) for _ in range(draw.choice([0, 1, 300]))] + [2] for i in range(0, 300, 3)}
     items = list(want.items())
     draw.shuffle(items)
-    spark.createDataFrame(items, "doc_id long, ids array<int>").write.parquet(f"{scratch}/plain")
+    packed = [(k, bytearray(np.array(x, "<i4").tobytes())) for k, x in items]
+    spark.createDataFrame(packed, "doc_id long, ids binary").write.parquet(f"{scratch}/plain")
     token_files.write(spark.read.parquet(f"{scratch}/plain"), f"{scratch}/packed")
     rows = token_files.with_starts(token_files.read(spark, f"{scratch}/packed")).orderBy("start").collect()
-    assert {r.key: r.ids for r in rows} == want and len({r.part for r in rows}) > 2
+    assert {r.key: np.frombuffer(r.ids, "<i4").tolist() for r in rows} == want and len({r.part for r in rows}) > 2
     assert [r.key for r in rows] == sorted(want)
     assert [r.start for r in rows] == np.cumsum([0, *(len(want[k]) for k in sorted(want))])[:-1].tolist()
 
 
 def test_empty_token_files(spark, scratch):
-    token_files.write(spark.createDataFrame([], "doc_id long, ids array<int>"), scratch + "/none")
+    token_files.write(spark.createDataFrame([], "doc_id long, ids binary"), scratch + "/none")
     assert token_files.with_starts(token_files.read(spark, scratch + "/none")).count() == 0
 
 
