@@ -68,14 +68,18 @@ def library_encoder(path: str) -> TextEncoder:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(path)
-    library.no_truncation()
-    library.no_padding()
+    model, special = library.model, {token.content: i for i, token in library.get_added_tokens_decoder().items()}
+    letters = {byte: ord(letter) for letter, byte in byte_letters().items()}
 
     def encode(words: list[str]) -> list[bytes]:
-        coded = library.encode(words, is_pretokenized=True, add_special_tokens=False)
-        raw = np.array(coded.ids, np.int32).tobytes()
-        ends = np.cumsum(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))) * 4
-        return [raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        # The texts are cut into pieces already, so the model alone is asked, in its own letters.
+        sizes, ids = [], []
+        for word in words:
+            found = [special[word]] if word in special else [x.id for x in model.tokenize(word.encode().decode("latin-1").translate(letters))]
+            sizes.append(4 * len(found))
+            ids += found
+        raw, ends = np.array(ids, np.int32).tobytes(), np.cumsum(sizes).tolist()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
     return TextEncoder(encode)
 
