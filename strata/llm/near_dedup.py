@@ -6,9 +6,9 @@ that coordinate. So two permutations give the whole signature. Sets that agree o
 band share a bucket.
 
 No bucket is compared all against all, and none is gathered in one task. Texts with equal sets are one
-class from the start. Each bucket names a leader, its members are compared with the leader on the full
-sets, and links are joined to components. Buckets that still hold several components name another leader,
-until a round finds no new link.
+class from the start. Each bucket names a leader, every set is compared in full with the leader that it
+shares most buckets with, and links are joined to components. Buckets that still hold several components
+name other leaders, until a round finds no new link.
 """
 
 from __future__ import annotations
@@ -104,53 +104,75 @@ def _signature(text: Column) -> Column:
     return run(F.coalesce(text, F.lit("")))
 
 
-def _shingle_column(text: Column) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def run(texts: pa.Array) -> pa.Array:
-        done = [pa.array([], pa.list_(pa.int64()))]
-        for a, b in pieces.text_slices(texts):
-            hashes, bounds = shingles(texts.slice(a, b - a))
-            done.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.astype(np.int64))))
-        return pa.concat_arrays(done)
+def _alike(one: Column, two: Column, alike: int) -> Column:
+    """Whether the full sets of two texts have `alike` hundredths of their union in common."""
 
-    return run(F.coalesce(text, F.lit("")))
+    @F.arrow_udf("boolean")
+    def run(ones: pa.Array, twos: pa.Array) -> pa.Array:
+        done = [np.zeros(0, bool)]
+        for a, b in pieces.text_slices(ones):
+            for c, d in pieces.text_slices(twos.slice(a, b - a)):
+                left, at = shingles(ones.slice(a + c, d - c))
+                right, upto = shingles(twos.slice(a + c, d - c))
+                row = words.mix(np.arange(1, d - c + 1, dtype=np.uint64))
+                tagged = np.concatenate([left ^ np.repeat(row, np.diff(at)), right ^ np.repeat(row, np.diff(upto))])
+                common = words.count_true(pd.Series(tagged).duplicated().to_numpy()[len(left):], upto)
+                done.append(100 * common >= alike * (np.diff(at) + np.diff(upto) - common))
+        return pa.array(np.concatenate(done))
+
+    return run(one, two)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough."""
-    one, two = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    both = pairs.join(one, "a").join(two, "b")
-    return both.where(100 * common >= alike * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+def _confirmed(pairs: DataFrame, texts: DataFrame, alike: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike enough. Many pairs may share b, few share a."""
+    leading = texts.join(pairs.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
+    both = pairs.select("a", "b").join(texts.toDF("a", "one"), "a").join(leading.toDF("b", "two"), "b")
+    return both.where(_alike(F.col("one"), F.col("two"), alike)).select("a", "b").distinct()
+
+
+def _pairs(rows: DataFrame, seeds: range, alike: int) -> DataFrame:
+    """Each id of `rows` (bucket, id, size, part) with the leaders of its buckets that are in other parts.
+
+    A leader is the member with the least hash; every seed makes it another one. Sets whose sizes differ too
+    much to be alike make no pair. `shared` counts the buckets that led to a pair.
+    """
+    order = [F.xxhash64("id", F.lit(seed)) for seed in seeds]
+    heads = rows.groupBy("bucket").agg(F.array(*(F.min(x) for x in order)).alias("heads"), F.min("part").alias("low"),
+                                       F.max("part").alias("high")).where("low != high").select("bucket", F.posexplode("heads").alias("turn", "head"))
+    names = rows.select("id", "size", "part").distinct().select(
+        F.col("id").alias("leader"), F.col("size").alias("its_size"), F.col("part").alias("its_part"), F.posexplode(F.array(*order)).alias("turn", "head"))
+    led = heads.join(names, ["turn", "head"]).drop("turn", "head").distinct()
+    near = 100 * F.least("size", "its_size") >= alike * F.greatest("size", "its_size")
+    return rows.join(led, "bucket").where((F.col("part") != F.col("its_part")) & near).groupBy("id", "leader").agg(F.count("*").alias("shared"))
 
 
-def _link(members: DataFrame, sets: DataFrame, alike: int) -> DataFrame | None:
-    """Components of alike sets from `members` (bucket, id); None if nothing is alike.
+def _link(members: DataFrame, texts: DataFrame, alike: int) -> DataFrame | None:
+    """Components of alike sets from `members` (bucket, id, size); None if nothing is alike.
 
-    The first round, with one leader a bucket, joins large groups. Later ones have several leaders each and
-    skip pairs that were compared before.
+    The first round compares each set only with the leader that it shares most buckets with, which joins large
+    groups. Later ones have several leaders a bucket and skip pairs that were compared before.
     """
-    parts, links, tried, seeds = None, None, None, [0]
+    parts, links, tried, seeds = None, None, None, range(1)
     while True:
         rows = members.withColumn("part", F.col("id"))
         if parts is not None:
-            rows = members.join(parts.toDF("id", "known"), "id", "left").select("bucket", "id", F.coalesce("known", "id").alias("part"))
-        # A leader is the member with the least hash; every seed makes it another one.
-        order = [F.xxhash64("id", F.lit(seed)) for seed in seeds]
-        least = F.array(*(F.min(x) for x in order)).alias("heads")
-        heads = rows.groupBy("bucket").agg(least, F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-        led = rows.join(heads.select("bucket", "heads"), "bucket").select("id", "part", F.posexplode("heads").alias("turn", "head")).distinct()
-        leaders = rows.select("id", "part").distinct().select(
-            F.col("id").alias("leader"), F.col("part").alias("its_part"), F.posexplode(F.array(*order)).alias("turn", "head"))
-        pairs = led.join(leaders, ["turn", "head"]).where("part != its_part").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        pairs = tables.stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        new = tables.stored(_confirmed(pairs, sets, alike), "alike")
+            rows = members.join(parts.toDF("id", "known"), "id", "left").select("bucket", "id", "size", F.coalesce("known", "id").alias("part"))
+        pairs = _pairs(rows, seeds, alike)
+        if tried is None:
+            # The number of shared buckets comes first, then a hash that breaks ties.
+            rank = F.shiftleft("shared", 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64("leader"), 8))
+            pairs = pairs.groupBy("id").agg(F.max_by("leader", rank).alias("leader"))
+        pairs = pairs.groupBy(F.least("id", "leader").alias("low"), F.greatest("id", "leader").alias("high")).agg(F.min("leader").alias("b"))
+        if tried is not None:
+            pairs = pairs.join(tried, ["low", "high"], "left_anti")
+        pairs = tables.stored(pairs.withColumn("a", F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low"))), "pairs")
+        new = tables.stored(_confirmed(pairs, texts, alike), "alike")
         if new.isEmpty() and len(seeds) > 1:
             return parts
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             parts = tables.stored(components.connected(links), "components")
-        tried = pairs if tried is None else tried.union(pairs)
+        tried = pairs.select("low", "high") if tried is None else tried.union(pairs.select("low", "high"))
         seeds = range(seeds[-1] + 1, seeds[-1] + 1 + LEADERS)
 
 
@@ -166,12 +188,13 @@ def group(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     marked = tables.stored(docs.select("id", _signature(F.col("text")).alias("s")).select("id", "s.*"), "signatures")
     same = ["one", "two", "size"]
     classes = tables.stored(marked.where("size > 0").groupBy(*same).agg(F.min("id").alias("id")).where("id is not null"), "classes")
-    placed = marked.join(classes, ["id", *same], "left_semi").select("id", F.explode("buckets").alias("bucket"))
+    placed = marked.join(classes, ["id", *same], "left_semi").select("id", "size", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("bucket")
     members = tables.stored(placed.join(shared, "bucket"), "members")
-    compared = docs.join(members.select("id").distinct(), "id", "left_semi")
-    sets = tables.stored(compared.select("id", _shingle_column(F.col("text")).alias("shingles")).dropDuplicates(["id"]), "sets")
-    parts = _link(members, sets, alike)
+    texts = docs.where("text is not null").join(members.select("id").distinct(), "id", "left_semi")
+    if not marked.groupBy("id").count().where("id is not null and count > 1").isEmpty():
+        texts = texts.distinct()
+    parts = _link(members, tables.stored(texts, "texts"), alike)
     if parts is not None:
         classes = classes.join(parts, "id", "left")
     else:
