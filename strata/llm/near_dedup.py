@@ -8,7 +8,7 @@ band share a bucket.
 No bucket is compared all against all, and none is gathered in one task. Texts with equal sets are one
 class from the start. Each bucket names a leader, every set is compared in full with the leader that it
 shares most buckets with, and links are joined to components. Buckets that still hold several components
-name other leaders, until a round finds no new link.
+name other leaders, or all members if they are few, until a round finds no new link.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from strata.llm import components, pieces, tables, words
 #: With these, two sets with a similarity of 0.8 miss each other with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
 SLOTS = 1 << 22
-#: Leaders of a bucket in each round after the first.
+#: In a bucket with up to so many sets each is compared with all that aren't linked to it yet.
+SMALL = 64
+#: Leaders of a larger bucket in each round after the first.
 LEADERS = 16
 #: Shingles whose ranks are looked up at once.
 AT_ONCE = 1 << 14
@@ -130,34 +132,47 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, alike: int) -> DataFrame:
     return both.where(_alike(F.col("one"), F.col("two"), alike)).select("a", "b").distinct()
 
 
-def _pairs(rows: DataFrame, seeds: range, alike: int) -> DataFrame:
-    """Each id of `rows` (bucket, id, size, part) with the leaders of its buckets that are in other parts.
-
-    A leader is the member with the least hash; every seed makes it another one. Sets whose sizes differ too
-    much to be alike make no pair. `shared` counts the buckets that led to a pair.
-    """
+def _leaders(rows: DataFrame, seeds: range) -> DataFrame:
+    """The leaders of each bucket of `rows` that holds several parts: for each seed the member with the least hash."""
     order = [F.xxhash64("id", F.lit(seed)) for seed in seeds]
     heads = rows.groupBy("bucket").agg(F.array(*(F.min(x) for x in order)).alias("heads"), F.min("part").alias("low"),
                                        F.max("part").alias("high")).where("low != high").select("bucket", F.posexplode("heads").alias("turn", "head"))
     names = rows.select("id", "size", "part").distinct().select(
         F.col("id").alias("leader"), F.col("size").alias("its_size"), F.col("part").alias("its_part"), F.posexplode(F.array(*order)).alias("turn", "head"))
-    led = heads.join(names, ["turn", "head"]).drop("turn", "head").distinct()
+    return heads.join(names, ["turn", "head"]).select("bucket", "leader", "its_size", "its_part").distinct()
+
+
+def _pairs(rows: DataFrame, led: DataFrame, alike: int) -> DataFrame:
+    """Each id of `rows` (bucket, id, size, part) with the leaders of its buckets that are in other parts.
+
+    Sets whose sizes differ too much to be alike make no pair. `shared` counts the buckets that led to a pair.
+    """
     near = 100 * F.least("size", "its_size") >= alike * F.greatest("size", "its_size")
     return rows.join(led, "bucket").where((F.col("part") != F.col("its_part")) & near).groupBy("id", "leader").agg(F.count("*").alias("shared"))
 
 
 def _link(members: DataFrame, texts: DataFrame, alike: int) -> DataFrame | None:
-    """Components of alike sets from `members` (bucket, id, size); None if nothing is alike.
+    """Components of alike sets from `members` (bucket, id, size, n: the bucket's sets); None if nothing is alike.
 
     The first round compares each set only with the leader that it shares most buckets with, which joins large
-    groups. Later ones have several leaders a bucket and skip pairs that were compared before.
+    groups. The second one compares all sets of small buckets that aren't linked yet. Large buckets have several
+    leaders in each round from then on. No pair is compared twice.
     """
-    parts, links, tried, seeds = None, None, None, range(1)
+    parts, tried, seeds = None, None, range(1)
     while True:
         rows = members.withColumn("part", F.col("id"))
         if parts is not None:
-            rows = members.join(parts.toDF("id", "known"), "id", "left").select("bucket", "id", "size", F.coalesce("known", "id").alias("part"))
-        pairs = _pairs(rows, seeds, alike)
+            rows = members.join(parts.toDF("id", "known"), "id", "left").withColumn("part", F.coalesce("known", "id"))
+        if seeds[0] == 0:
+            led = _leaders(rows, seeds)
+        else:
+            large = rows.where(F.col("n") > SMALL)
+            led = _leaders(large, seeds)
+            if seeds[0] == 1:
+                led = led.union(rows.where(F.col("n") <= SMALL).select("bucket", "id", "size", "part"))
+            else:
+                rows = large
+        pairs = _pairs(rows, led, alike)
         if tried is None:
             # The number of shared buckets comes first, then a hash that breaks ties.
             rank = F.shiftleft("shared", 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64("leader"), 8))
@@ -166,12 +181,11 @@ def _link(members: DataFrame, texts: DataFrame, alike: int) -> DataFrame | None:
         if tried is not None:
             pairs = pairs.join(tried, ["low", "high"], "left_anti")
         pairs = tables.stored(pairs.withColumn("a", F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low"))), "pairs")
-        new = tables.stored(_confirmed(pairs, texts, alike), "alike")
-        if new.isEmpty() and len(seeds) > 1:
+        new = None if pairs.isEmpty() else tables.stored(_confirmed(pairs, texts, alike), "alike")
+        if new is not None and not new.isEmpty():
+            parts = tables.stored(components.connected(new if parts is None else new.union(parts)), "components")
+        elif tried is not None:
             return parts
-        if not new.isEmpty():
-            links = new if links is None else links.union(new)
-            parts = tables.stored(components.connected(links), "components")
         tried = pairs.select("low", "high") if tried is None else tried.union(pairs.select("low", "high"))
         seeds = range(seeds[-1] + 1, seeds[-1] + 1 + LEADERS)
 
@@ -189,7 +203,7 @@ def group(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     same = ["one", "two", "size"]
     classes = tables.stored(marked.where("size > 0").groupBy(*same).agg(F.min("id").alias("id")).where("id is not null"), "classes")
     placed = marked.join(classes, ["id", *same], "left_semi").select("id", "size", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("bucket")
+    shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low != high").select("bucket", "n")
     members = tables.stored(placed.join(shared, "bucket"), "members")
     texts = docs.where("text is not null").join(members.select("id").distinct(), "id", "left_semi")
     if not marked.groupBy("id").count().where("id is not null and count > 1").isEmpty():
