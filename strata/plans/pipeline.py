@@ -25,6 +25,7 @@ from strata.operators.joins import JoinPolicy
 from strata.plans.warehouse import Warehouse, new_load_id
 from strata.session import as_utc, new_scratch_path, use_utc, utc_now
 from strata.sources.files import Extracts
+from strata.sources.jdbc import Database
 from strata.plans.views import current_of
 from strata.tables import ALL_TABLES, BY_NAME, DIMENSIONS, FACTS, LOAD_ID, MARTS, MONTH
 
@@ -61,9 +62,14 @@ def _concurrently(tasks: list, parallel: int) -> list:
     return [f.result() for f in futures]
 
 
-def raw_stage(spark: SparkSession, extracts: Extracts, wh: Warehouse, since: dt.datetime | None,
+def source_tables(spark: SparkSession, source: str, since: dt.datetime | None, run_ts: dt.datetime) -> Extracts | Database:
+    """The source's tables: those of a database if ``source`` is a ``jdbc:`` URL, else the extracts of a folder."""
+    return Database(spark, source, since, run_ts) if source.startswith("jdbc:") else Extracts(spark, source)
+
+
+def raw_stage(spark: SparkSession, extracts: Extracts | Database | dict[str, DataFrame], wh: Warehouse, since: dt.datetime | None,
               run_ts: dt.datetime, parallel: int = PARALLEL_LOADS) -> list[tuple]:
-    """Load the four dimensions and the three event tables; returns the audit rows.
+    """Load the four dimensions and the three event tables; returns the audit rows and logs them.
 
     The seven loads write separate folders and are independent, so they run concurrently. Each is
     repeatable on its own, so a run stopped part-way is completed by running it again.
@@ -77,6 +83,7 @@ def raw_stage(spark: SparkSession, extracts: Extracts, wh: Warehouse, since: dt.
         if load.tmp_rows is not None:
             audit.append(("tmp", spec.name, load.tmp_rows, run_ts))
         audit.append(("raw", spec.name, load.raw_rows, run_ts))
+    wh.log_loads(_audit_frame(spark, audit))
     return audit
 
 
@@ -235,7 +242,8 @@ def run(spark: SparkSession, source_dir: str, warehouse: str, step: str = "all",
         policy: JoinPolicy = JoinPolicy(), incremental: bool = False) -> DataFrame:
     """Run one step (``raw``, ``mart`` or ``all``) and report what each layer received.
 
-    With ``incremental`` the mart stage rebuilds only the months the new loads can change.
+    ``source_dir`` is a folder of extracts or the ``jdbc:`` URL of the shop's database. With
+    ``incremental`` the mart stage rebuilds only the months the new loads can change.
     """
     if step not in STEPS:
         raise ValueError(f"step must be one of {', '.join(STEPS)}, not {step!r}")
@@ -244,7 +252,8 @@ def run(spark: SparkSession, source_dir: str, warehouse: str, step: str = "all",
     wh = Warehouse(spark, warehouse)
     audit: list[tuple] = []
     if step in ("raw", "all"):
-        audit += raw_stage(spark, Extracts(spark, source_dir), wh, resolve_since(since, run_ts), run_ts)
+        cut_off = resolve_since(since, run_ts)
+        audit += raw_stage(spark, source_tables(spark, source_dir, cut_off, run_ts), wh, cut_off, run_ts)
     if step in ("mart", "all"):
         if incremental:
             mart_stage_incremental(wh, run_ts, policy)
@@ -285,7 +294,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--step", choices=STEPS, default="all")
     parser.add_argument("--since", default=None,
                         help="inclusive ISO cut-off, read as UTC; default: seven days before the run")
-    parser.add_argument("--source", required=True, help="folder holding <table>.parquet extracts")
+    parser.add_argument("--source", required=True, help="folder holding <table>.parquet extracts, or a jdbc: URL")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder")
     parser.add_argument("--incremental", action="store_true",
                         help="rebuild only the mart months that the new loads can change")

@@ -116,6 +116,10 @@ class Warehouse:
     def inputs_path(self) -> str:
         return f"{self.root}/mart_inputs"
 
+    @property
+    def load_log_path(self) -> str:
+        return f"{self.root}/load_log"
+
     @property
     def compactions_path(self) -> str:
         return f"{self.root}/raw_compactions"
@@ -206,6 +210,14 @@ class Warehouse:
         n = self.append_raw(spec, ingest.stamp(self.read_tmp(spec), run_ts), load_id)
         return TableLoad(spec.name, load_id, staged, n)
 
+    def log_loads(self, audit: DataFrame) -> None:
+        """Keep the rows that one run loaded per table and layer, empty batches included."""
+        audit.coalesce(1).write.mode("append").parquet(self.load_log_path)
+
+    def read_load_log(self) -> DataFrame:
+        """One row per run, table and layer: layer, table_name, rows_written and run_ts."""
+        return self.spark.read.parquet(self.load_log_path)
+
     def table_rows(self, layer: str, spec: TableSpec) -> int:
         """Rows currently held by ``tmp.<table>`` or ``raw.<table>`` (0 if never written)."""
         if layer == "tmp":

@@ -3,13 +3,14 @@
 The event-time column doubles as the partition column: Spark splits ``[since, upper)`` into
 ``num_partitions`` strides and runs one query per stride, each with the cut-off in its ``WHERE``
 clause, so the database only returns the increment and no single connection carries it all.
+Dimensions are read whole, the growing ones in strides of the time their rows were made.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import ingest
@@ -17,25 +18,62 @@ from strata.sources.files import increment
 from strata.tables import BY_NAME, TableSpec
 
 
+#: The time that cuts each growing dimension into strides; the others are small.
+MADE_AT = {"users": "registered_at", "games": "created_at"}
+
+
 def _bound(value: dt.datetime) -> str:
     return value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
+def _span(reader: DataFrameReader, table: str, column: str) -> Row:
+    """The first and last time in a column, found by the database."""
+    query = f'SELECT min("{column}") AS "low", max("{column}") AS "high" FROM {table}'
+    return reader.option("query", query).load().first()
+
+
 def read_table_jdbc(spark: SparkSession, url: str, table: str, spec: TableSpec | str,
-                    since: dt.datetime, upper: dt.datetime, num_partitions: int,
+                    since: dt.datetime | None, upper: dt.datetime | None, num_partitions: int,
                     properties: dict[str, str] | None = None, fetch_size: int = 10_000) -> DataFrame:
-    """The rows of ``table`` at or after ``since``, read in ``num_partitions`` parallel queries."""
+    """The rows of ``table`` at or after ``since``, read in ``num_partitions`` parallel queries.
+
+    Without ``since`` all timed rows are read. Dimensions are always read whole. ``since`` and ``upper``
+    also set the strides; where one is missing, the database is asked for the column's own bound.
+    """
     spec = BY_NAME[spec] if isinstance(spec, str) else spec
-    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
-              .option("partitionColumn", spec.event_time)
-              .option("lowerBound", _bound(since)).option("upperBound", _bound(upper))
-              .option("numPartitions", num_partitions).option("fetchsize", fetch_size))
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    df = reader.load()
+
+    def reader() -> DataFrameReader:
+        return spark.read.format("jdbc").options(url=url, fetchsize=fetch_size, **(properties or {}))
+
+    column, source = spec.event_time or MADE_AT.get(spec.name), reader().option("dbtable", table)
+    if column is not None:
+        low, high = (since, upper) if spec.is_fact else (None, None)
+        if low is None or high is None:
+            span = _span(reader(), table, column)
+            low, high = low or span.low, high or span.high
+        if low is not None and high is not None and _bound(low) < _bound(high):
+            source = source.options(partitionColumn=column, lowerBound=_bound(low), upperBound=_bound(high),
+                                    numPartitions=num_partitions)
+    df = source.load()
     df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns else F.col(f.name)
                     for f in spec.source.fields])
-    return increment(df, spec.event_time, since)
+    return increment(df, spec.event_time, since) if spec.is_fact else df
+
+
+class Database:
+    """The seven tables of a database, each read on request, in place of the extracts of a folder.
+
+    Events are read from ``since`` on; ``schema`` is put before the tables' names if they need one.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, since: dt.datetime | None = None, upper: dt.datetime | None = None,
+                 num_partitions: int = 16, properties: dict[str, str] | None = None, schema: str | None = None):
+        self.spark, self.url, self.since, self.upper = spark, url, since, upper
+        self.num_partitions, self.properties, self.schema = num_partitions, properties, schema
+
+    def __getitem__(self, table: str) -> DataFrame:
+        name = f"{self.schema}.{table}" if self.schema else table
+        return read_table_jdbc(self.spark, self.url, name, table, self.since, self.upper, self.num_partitions, self.properties)
 
 
 def staged_increment_jdbc(spark: SparkSession, url: str, table: str, spec: TableSpec | str,

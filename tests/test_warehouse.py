@@ -1,13 +1,15 @@
 """Raw layers that only grow, and mart stages that are stopped and run again."""
 
 import datetime as dt
+import uuid
 
 import pytest
 
 from helpers import ts, write_extracts
 from strata.plans import pipeline
 from strata.plans.warehouse import Warehouse
-from strata.sources.files import SchemaMismatch
+from strata.sources.files import Extracts, SchemaMismatch
+from strata.sources.jdbc import Database
 from strata.tables import GAME_SESSIONS, PURCHASES
 from test_rules import RUN, shop
 
@@ -64,3 +66,23 @@ def test_a_bad_extract_stops_the_run_before_any_write(spark, scratch):
     with pytest.raises(SchemaMismatch):
         pipeline.run(spark, folder, f"{scratch}/wh", "raw", "2024-01-01", ts("2026-01-05 03:00:00"))
     assert Warehouse(spark, f"{scratch}/wh").read_raw(PURCHASES).count() == 0
+
+
+def test_a_run_from_a_database_equals_one_from_files_and_logs_its_loads(spark, scratch):
+    folder = write_extracts(spark, f"{scratch}/src", shop())
+    files, url = Extracts(spark, folder), f"jdbc:derby:memory:w{uuid.uuid4().hex[:8]};create=true"
+    names = ("genres", "developers", "users", "purchases", "reviews", "game_sessions")
+    for name in names:
+        files[name].write.format("jdbc").options(url=url, dbtable=name).save()
+    since = ts("2024-03-01 00:00:00")
+    for start in (None, since):
+        one, two = Warehouse(spark, f"{scratch}/files-{start is None}"), Warehouse(spark, f"{scratch}/database-{start is None}")
+        database = Database(spark, url, start, RUN, 3)
+        # This embedded database has no arrays, so games, which list their platforms, come from a file.
+        tables = {name: database[name] for name in names} | {"games": files["games"]}
+        want = pipeline.raw_stage(spark, files, one, start, RUN)
+        assert pipeline.raw_stage(spark, tables, two, start, RUN) == want
+        pipeline.mart_stage(one, RUN)
+        pipeline.mart_stage(two, RUN)
+        assert contents(one) == contents(two)
+        assert sorted((r.layer, r.table_name, r.rows_written) for r in two.read_load_log().collect()) == sorted(w[:3] for w in want)
