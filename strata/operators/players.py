@@ -91,11 +91,12 @@ def longest_streak(fact_sessions: DataFrame) -> DataFrame:
     islands = days.withColumn("grp", F.date_sub("session_date", F.row_number().over(w)))
     runs = islands.groupBy("user_id", "grp").agg(F.count(F.lit(1)).alias("days"),
                                                  F.min("session_date").alias("start"))
-    best = runs.groupBy("user_id").agg(
-        F.max(F.struct("days", F.negative(F.unix_date("start")).alias("neg"), "start")).alias("b"),
-        F.sum("days").alias("active_days"))
-    return best.select("user_id", F.col("b.days").cast("int").alias("longest_days"),
-                       F.col("b.start").alias("streak_start"), F.col("active_days").cast("bigint"))
+    # Length and start in one number, longer and then earlier runs first, so that a hash aggregate can take the best.
+    packed = F.shiftleft("days", 32) + (F.lit(1 << 31) - F.unix_date("start"))
+    best = runs.groupBy("user_id").agg(F.max(packed).alias("b"), F.sum("days").alias("active_days"))
+    start = F.lit(1 << 31) - F.col("b").bitwiseAND(F.lit((1 << 32) - 1))
+    return best.select("user_id", F.shiftright("b", 32).cast("int").alias("longest_days"),
+                       F.date_from_unix_date(start.cast("int")).alias("streak_start"), F.col("active_days").cast("bigint"))
 
 
 # ---- current tables (collapsed by id)

@@ -188,13 +188,13 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, policy: JoinPo
     return values.join(parents, "k", "left_anti")
 
 
-def check_foreign_key(tables: dict[str, DataFrame], policy: JoinPolicy = JoinPolicy()) -> DataFrame:
+def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     """References whose non-NULL value matches no parent row (any version of the parent counts).
 
     One pass for all eight references: each child table is scanned once and lists its references
     as (column, parent, value); the distinct values (collapsed per task first) are anti-joined to
-    every parent id in one join, and only the orphan values, normally few, are broadcast back to
-    the child rows, which are therefore never shuffled by their reference.
+    every parent id in one join, and the orphan values, normally few, are joined back to the child
+    rows; adaptive execution broadcasts them if they are small once they are known.
     """
     by_child: dict[str, list[tuple[str, str]]] = {}
     for table, column, parent in REFERENCES:
@@ -213,8 +213,6 @@ def check_foreign_key(tables: dict[str, DataFrame], policy: JoinPolicy = JoinPol
     parent_ids = _union([tables[p].select(F.lit(p).alias("parent"), F.lower(F.col("id").cast("string")).alias("k"))
                          for p in parent_names]).distinct()
     orphans = refs.select("parent", "k").distinct().join(parent_ids, ["parent", "k"], "left_anti")
-    if fits_broadcast(orphans, policy.broadcast_rows):
-        orphans = F.broadcast(orphans)
     bad = refs.join(orphans, ["parent", "k"], "left_semi")
     return bad.select("table_name", F.concat(F.lit("foreign_key:"), F.col("column")).alias("rule"),
                       "row_key", "value").distinct()
@@ -323,8 +321,8 @@ def purchase_reasons(tables: dict[str, DataFrame], policy: JoinPolicy = JoinPoli
 
     flagged = (p.join(dup_ids, p["_k"].eqNullSafe(dup_ids["_k"]), "left").drop(dup_ids["_k"])
                .join(dup_pairs, ["_u", "_g"], "left")
-               .join(_small(orphan_u, policy), "_u", "left")
-               .join(_small(orphan_g, policy), "_g", "left"))
+               .join(orphan_u, "_u", "left")
+               .join(orphan_g, "_g", "left"))
     set_rules = [F.when(F.col("_dup_id"), F.lit("primary_key")),
                  F.when(F.col("_dup_pair"), F.lit("unique:user_id,game_id")),
                  F.when(F.col("_orphan_u"), F.lit("foreign_key:user_id")),
@@ -334,10 +332,6 @@ def purchase_reasons(tables: dict[str, DataFrame], policy: JoinPolicy = JoinPoli
     return flagged.select(*cols, reasons.alias("reasons"))
 
 
-def _small(df: DataFrame, policy: JoinPolicy) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df, policy.broadcast_rows) else df
-
-
 # ---- jobs over the extracts of one export folder
 
 def _extracts(spark: SparkSession, source_dir: str) -> Extracts:

@@ -70,22 +70,24 @@ def paying_users_by_month(fact_purchases: DataFrame) -> DataFrame:
 def revenue_cube(fact_purchases: DataFrame) -> DataFrame:
     """Revenue for every subset of (month, genre, country), currency always kept.
 
-    ``GROUP BY currency, CUBE(...)`` yields the eight grouping sets in one Expand and one
-    aggregation; ``level`` adds 4 when the month is rolled up, 2 for genre and 1 for country.
+    Purchases are first summed up per finest group, so that only those few rows are copied into the
+    eight grouping sets of ``GROUP BY currency, CUBE(...)``. ``level`` adds 4 when the month is
+    rolled up, 2 for genre and 1 for country.
     """
     spark = fact_purchases.sparkSession
+    finest = fact_purchases.groupBy("year_month", "genre_name", "user_country", "currency").agg(
+        F.count(F.lit(1)).alias("purchases"), C.money_sum("price_paid").alias("revenue"))
     return spark.sql(
         """
         SELECT year_month, genre_name, user_country, currency,
                CAST(4 * grouping(year_month) + 2 * grouping(genre_name) + grouping(user_country)
                     AS INT) AS level,
-               count(1) AS purchases,
-               CAST(sum(price_paid) AS DECIMAL(22,2)) AS revenue
-        FROM {fact}
+               sum(purchases) AS purchases,
+               CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue
+        FROM {finest}
         GROUP BY currency, CUBE(year_month, genre_name, user_country)
         """,
-        fact=fact_purchases.select("year_month", "genre_name", "user_country", "currency",
-                                   "price_paid"))
+        finest=finest)
 
 
 def revenue_running_total(fact_purchases: DataFrame) -> DataFrame:
