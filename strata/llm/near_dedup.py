@@ -8,11 +8,14 @@ band share a bucket.
 No bucket is compared all against all, and none is gathered in one task. Texts with equal sets are one
 class from the start. Each bucket names a leader, every set is compared in full with the leader that it
 shares most buckets with, and links are joined to components. Buckets that still hold several components
-name other leaders, or all members if they are few, until a round finds no new link.
+name other leaders, or all members if they are few, until a round finds no new link. What large buckets still
+hold apart is split by rare shingles: two sets that are alike share one among the rarest of each, so comparing
+all that do misses nothing, however many texts have a common body.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -67,11 +70,15 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[kept], np.concatenate([[0], np.cumsum(kept)])[bounds]
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(20)) % np.uint64(SLOTS)
+
+
 def buckets(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The bucket of each set in each band; no set is empty."""
     scatter, ranks = _permutations()
     lowest = np.full((len(bounds) - 1, BANDS * ROWS), SLOTS, np.uint32)
-    slots = scatter[(hashes >> np.uint64(20)) % np.uint64(SLOTS)]
+    slots = scatter[_slots(hashes)]
     for start in range(0, len(slots), AT_ONCE):
         stop = min(start + AT_ONCE, len(slots))
         first, last = np.searchsorted(bounds, [start, stop - 1], side="right") - 1
@@ -151,12 +158,85 @@ def _pairs(rows: DataFrame, led: DataFrame, alike: int) -> DataFrame:
     return rows.join(led, "bucket").where((F.col("part") != F.col("its_part")) & near).groupBy("id", "leader").agg(F.count("*").alias("shared"))
 
 
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle in each slot, or 0 for up to `SMALL`; `texts` has one column without nulls."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for a, b in pieces.text_slices(batch.column(0)):
+                slots, n = np.unique(_slots(shingles(batch.column(0).slice(a, b - a))[0]), return_counts=True)
+                total[slots] += n
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["slot", "n"])
+
+    often = texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") > SMALL).toArrow()
+    found = np.zeros(SLOTS, np.uint32)
+    found[often["slot"].to_numpy()] = np.minimum(often["n"].to_numpy(), np.iinfo(np.uint32).max)
+    return found
+
+
+def _rarest(text: Column, often: np.ndarray, alike: int) -> Column:
+    """Each set's size and its rarest shingles with their places in the order of rarity, which is the same for all sets.
+
+    There are so many that a set that is alike must hold one of them.
+    """
+
+    @F.arrow_udf("size bigint, rare array<struct<shingle bigint, at bigint>>")
+    def run(texts: pa.Array) -> pa.Array:
+        sizes, counts, hashes, places = ([np.zeros(0, np.int64)] for _ in range(4))
+        for a, b in pieces.text_slices(texts):
+            found, bounds = shingles(texts.slice(a, b - a))
+            size = np.diff(bounds)
+            order = np.lexsort((found, often[_slots(found)], np.repeat(np.arange(len(size)), size)))
+            at = np.arange(len(found)) - np.repeat(bounds[:-1], size)
+            most = np.where(size > 0, size + (-alike * size) // 100 + 1, 0)
+            kept = at < np.repeat(most, size)
+            for part, values in zip((sizes, counts, hashes, places), (size, most, found[order][kept].astype(np.int64), at[kept])):
+                part.append(values)
+        ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+        rare = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (hashes, places)], ["shingle", "at"])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes).astype(np.int64)), pa.ListArray.from_arrays(pa.array(ends), rare)], ["size", "rare"])
+
+    return run(text)
+
+
+def _apart(rows: DataFrame, texts: DataFrame, alike: int) -> DataFrame | None:
+    """All pairs (low, high, b) in different parts that may be alike, of the sets in those buckets of `rows` that hold several parts.
+
+    Sets that are alike have c shingles in common, a number that follows from their sizes. So the rarest common one
+    has c - 1 others after it in both sets. In each shingle's group, members of its largest part aren't paired with each other.
+    """
+    mixed = rows.groupBy("bucket").agg(F.min("part").alias("lowest"), F.max("part").alias("highest")).where("lowest != highest")
+    left = tables.stored(rows.join(mixed, "bucket", "left_semi").select("id", "part").distinct(), "apart")
+    if left.isEmpty():
+        return None
+    held = texts.join(left, "id")
+    rare = held.select("id", "part", F.xxhash64("text").alias("copy"), _rarest(F.col("text"), _frequencies(held.select("text")), alike).alias("s"))
+    rare = tables.stored(rare.select("id", "part", "copy", "s.size", F.inline("s.rare")), "rare")
+    # The smaller set of a pair has at least this many shingles from the common one on.
+    first = (100 + alike) * (F.col("size") - F.col("at")) >= 2 * alike * F.col("size")
+    groups = rare.groupBy("shingle", "part").agg(F.count("*").alias("n"), F.max(first).alias("first")).groupBy("shingle").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"), F.max("first").alias("first")).where("parts > 1 and first")
+    rare = tables.stored(rare.join(groups.select("shingle", "main"), "shingle").withColumn("main", F.col("part") == F.col("main")), "split")
+    one, two = (rows.select("shingle", *(F.col(x).alias(f"{x}_{n}") for x in ("id", "part", "copy", "size", "at", "main")))
+                for n, rows in ((1, rare.where(first)), (2, rare)))
+    needed = alike * (F.col("size_1") + F.col("size_2"))
+    after = F.least(F.col("size_1") - F.col("at_1"), F.col("size_2") - F.col("at_2"))
+    fits = (F.struct("size_1", "id_1") < F.struct("size_2", "id_2")) & (F.col("part_1") != F.col("part_2")) & ((100 + alike) * after >= needed)
+    both = one.where("not main_1").join(two, "shingle").where(fits).union(one.where("main_1").join(two.where("not main_2"), "shingle").where(fits))
+    pairs = both.groupBy("id_1", "copy_1", "size_1", "id_2", "copy_2", "size_2").agg(
+        F.count("*").alias("n"), F.max("at_1").alias("at_1"), F.max("at_2").alias("at_2")).where((100 + alike) * (F.col("n") - 1 + after) >= needed)
+    return pairs.select(F.least("id_1", "id_2").alias("low"), F.greatest("id_1", "id_2").alias("high"), F.col("id_2").alias("b")).distinct()
+
+
 def _link(members: DataFrame, texts: DataFrame, alike: int) -> DataFrame | None:
     """Components of alike sets from `members` (bucket, id, size, n: the bucket's sets); None if nothing is alike.
 
     The first round compares each set only with the leader that it shares most buckets with, which joins large
     groups. The second one compares all sets of small buckets that aren't linked yet. Large buckets have several
-    leaders in each round from then on. No pair is compared twice.
+    leaders in each round from then on. When these find nothing more, all sets of large buckets that may be alike
+    and aren't linked yet are compared. No pair is compared twice.
     """
     parts, tried, seeds = None, None, range(1)
     while True:
@@ -184,10 +264,19 @@ def _link(members: DataFrame, texts: DataFrame, alike: int) -> DataFrame | None:
         new = None if pairs.isEmpty() else tables.stored(_confirmed(pairs, texts, alike), "alike")
         if new is not None and not new.isEmpty():
             parts = tables.stored(components.connected(new if parts is None else new.union(parts)), "components")
-        elif tried is not None:
-            return parts
+        done = tried is not None and (new is None or new.isEmpty())
         tried = pairs.select("low", "high") if tried is None else tried.union(pairs.select("low", "high"))
+        if done:
+            break
         seeds = range(seeds[-1] + 1, seeds[-1] + 1 + LEADERS)
+    pairs = _apart(rows.where(F.col("n") > SMALL), texts, alike)
+    if pairs is None:
+        return parts
+    pairs = pairs.join(tried, ["low", "high"], "left_anti").withColumn("a", F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")))
+    new = tables.stored(_confirmed(tables.stored(pairs, "pairs"), texts, alike), "alike")
+    if new.isEmpty():
+        return parts
+    return tables.stored(components.connected(new if parts is None else new.union(parts)), "components")
 
 
 def group(docs: DataFrame, alike: int = ALIKE) -> DataFrame:

@@ -53,6 +53,17 @@ def test_groups_equal_all_pairs(spark):
         assert found == brute_force(rows, alike)
 
 
+def test_pairs_in_a_large_family_with_a_common_body_are_found(spark):
+    # 80 shingles of each made-up text are the body's and 10 its own, so any two are 80 % alike; two of a pair share 3 more.
+    body = " ".join(f"b{i}" for i in range(84))
+    rows = []
+    for i in range(3000):
+        own = [f"p{i // 2}x{j}" if i < 1200 and j < 3 else f"t{i}x{j}" for j in range(10)]
+        rows.append((i, f"{body} {' '.join(own)}"))
+    found = near_dedup.group(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 if i < 1200 else i for i in range(3000)}
+
+
 def test_groups_of_given_documents_equal_all_pairs(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     assert {tuple(r) for r in near_dedup.group_documents(spark, f"{data_dir}/sf0.001").collect()} == brute_force([tuple(r) for r in docs.collect()], 85)
