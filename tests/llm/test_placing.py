@@ -58,6 +58,18 @@ def test_every_source_stays_within_a_block_of_its_share(spark):
     assert sent["a"] > 400 or sent["b"] >= 75
 
 
+def test_weights_hold_over_many_rounds_and_small_sources(spark):
+    share = {"a": 0.50047, "b": 0.49913, "c": 0.0004}
+    sizes = spark.createDataFrame([(s, 20_000, w) for s, w in share.items()], "source string, documents long, weight double")
+    rows = sorted(mixing.schedule(sizes, block=1).where("slot < 39000").collect(), key=lambda r: r.slot)
+    assert [r.first for r in rows] == list(range(39_000))
+    sent = Counter()
+    for r in rows:
+        assert r.number == sent[r.source]
+        sent[r.source] += 1
+        assert all(abs(sent[s] - share[s] * (r.slot + 1)) < 2 for s in share)
+
+
 def test_mixed_order_keeps_rows_and_columns(spark, scratch, monkeypatch):
     monkeypatch.setattr(mixing, "ROWS_PER_FILE", 100)
     docs = spark.createDataFrame([(i % 990, "abc"[i % 3 * (i % 2)], i, "p") for i in range(1000)], "doc_id long, source string, n long, place string")
