@@ -6,7 +6,8 @@ and the folder of the source tables; all but the last return documents with the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import mixing, near_dedup, prefix_bpe, quality_model, secret_scan, tables, vocabulary
@@ -32,12 +33,26 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.in_mixed_order(docs)
 
 
+def _place(docs: DataFrame) -> Column:
+    """Where each row of stored documents lies: part number, file and row, which sort in the order of writing; null if they aren't in files."""
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    place = F.struct(F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("bigint").alias("part"), file.alias("file"), row.alias("row"))
+    try:
+        docs.select(place)
+    except AnalysisException:
+        return F.lit(None).cast("struct<part: bigint, file: string, row: bigint>")
+    return place
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces each text by its token ids; `lossless` tells whether decoding them gives the text back."""
+    """Replaces each text by its token ids; `lossless` tells whether decoding them gives the text back.
+
+    Sorting by `place` gives the order in which the documents were laid out, so that of the mixture.
+    """
     path = vocabulary.default_path()
-    coded = prefix_bpe.encode_documents(docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")), path)
+    coded = prefix_bpe.encode_documents(docs.select("doc_id", "lang", "source", _place(docs).alias("place"), F.coalesce("text", F.lit("")).alias("text")), path)
     return coded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                        (prefix_bpe.decode(F.col("ids"), path) == F.col("text")).alias("lossless"))
+                        (prefix_bpe.decode(F.col("ids"), path) == F.col("text")).alias("lossless"), "place")
 
 
 STAGES = [
