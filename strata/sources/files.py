@@ -1,7 +1,7 @@
 """File sources: the seven extracts read against their declared columns and types.
 
-Extracts are Parquet files named after their table (``<folder>/<table>.parquet``). The file's own
-footer schema is checked against the declaration before any data is read: a missing column or a
+Extracts are Parquet files named after their table (``<folder>/<table>.parquet``). The footer schema
+of every part file is checked against the declaration before any data is read: a missing column or a
 type that cannot be read as declared stops the job with an error that names table and column.
 Extra columns are ignored, and the data is read with the declared schema, never an inferred one.
 """
@@ -9,6 +9,7 @@ Extra columns are ignored, and the data is read with the declared schema, never
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,12 +69,27 @@ def _as_declared(name: str, found: T.DataType, declared: T.DataType) -> Column:
     return c.cast(declared).alias(name)
 
 
+def _part_schemas(df: DataFrame) -> list[T.StructType]:
+    """The different schemas in the footers of all files that ``df`` reads; threads read the footers at once."""
+    session = df.sparkSession._jsparkSession
+    formats = df.sparkSession._jvm.org.apache.spark.sql.execution.datasources.parquet
+    conf = session.sessionState().newHadoopConf()
+    files = df._jdf.queryExecution().analyzed().relation().location().allFiles()
+    reader = getattr(getattr(formats, "ParquetFileFormat$"), "MODULE$")
+    footers = reader.readParquetFootersInParallel(conf, files, False)
+    converter = formats.ParquetToSparkSchemaConverter(session.sessionState().conf())
+    found = {reader.readSchemaFromFooter(footers.apply(i), converter).json() for i in range(footers.size())}
+    return [T.StructType.fromJson(json.loads(x)) for x in sorted(found)]
+
+
 def read_extract(spark: SparkSession, folder: str, table: str | TableSpec) -> DataFrame:
     """Read one extract with its declared columns, in declared order, checked first."""
     spec = BY_NAME[table] if isinstance(table, str) else table
     path = table_path(folder, spec.name)
-    found = spark.read.parquet(path).schema  # footer metadata only
-    check_declared(spec, found)
+    extract = spark.read.parquet(path)  # footer metadata only
+    found = extract.schema
+    for schema in [found, *_part_schemas(extract)]:
+        check_declared(spec, schema)
     stored = {f.name: f.dataType for f in found.fields}
     file_schema = T.StructType([T.StructField(f.name, stored[f.name], True) for f in spec.source.fields])
     df = spark.read.schema(file_schema).parquet(path)

@@ -347,3 +347,15 @@ def test_command_line_arguments():
     assert pipeline.resolve_since(None, run_ts) == run_ts - dt.timedelta(days=7)
     assert pipeline.resolve_since("2025-12-01", run_ts) == ts("2025-12-01 00:00:00")
     assert pipeline.resolve_since(pipeline.ALL_HISTORY, run_ts) is None
+
+
+def test_a_column_missing_from_one_part_only_is_an_error(spark, sf01, scratch):
+    import pytest
+
+    from strata.sources.files import SchemaMismatch, read_extract
+
+    whole = spark.read.parquet(f"{sf01}/reviews.parquet")
+    for rows in (whole.limit(20), whole.limit(10).drop("rating"), whole.limit(20)):
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/reviews.parquet")
+    with pytest.raises(SchemaMismatch, match=r"reviews\.rating"):
+        read_extract(spark, scratch, "reviews")
