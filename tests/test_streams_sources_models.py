@@ -201,3 +201,12 @@ def test_streams_take_rows_of_any_age_and_new_checkpoints(spark, scratch):
     for n in range(2):
         sessions.append_sessions_to_raw(spark, f"{scratch}/game_sessions/*", f"{scratch}/wh", f"{scratch}/check{n}").awaitTermination()
     assert Warehouse(spark, f"{scratch}/wh").read_raw(GAME_SESSIONS).count() == 4
+
+
+def test_segments_tell_spend_by_price_and_currency(spark):
+    from strata.operators.models import segment_features
+
+    sessions = spark.sql("select id user_id, 30 duration_min, 'g' genre_name, date'2025-01-01' session_date, timestamp'2025-01-01 08:00' started_at from range(3)")
+    purchases = spark.sql("select id % 2 user_id, cast(if(id % 2 = 0, 1, 60) as decimal(10, 2)) price_paid, if(id < 2, 'EUR', 'USD') currency from range(20)")
+    found = {r.user_id: (r.spend, r.log_spend.toArray().round(2).tolist()) for r in segment_features(sessions, purchases, sessions).collect()}
+    assert found == {0: ({"EUR": 1.0, "USD": 9.0}, [0.69, 2.3]), 1: ({"EUR": 60.0, "USD": 540.0}, [4.11, 6.29]), 2: ({"EUR": 0.0, "USD": 0.0}, [0.0, 0.0])}
