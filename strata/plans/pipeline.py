@@ -20,14 +20,14 @@ from pyspark.sql import types as T
 from strata.functions import columns as C
 from strata.operators.versions import latest_by_key
 
-from strata.operators.marts import BUILDERS
+from strata.operators.marts import BUILDERS, developer_names, game_attributes, genre_names, user_attributes
 from strata.operators.joins import JoinPolicy
 from strata.plans.warehouse import Warehouse, new_load_id
 from strata.session import as_utc, new_scratch_path, use_utc, utc_now
 from strata.sources.files import Extracts
 from strata.sources.jdbc import Database
 from strata.plans.views import current_of
-from strata.tables import ALL_TABLES, BY_NAME, DIMENSIONS, FACTS, LOAD_ID, MARTS, MONTH
+from strata.tables import ALL_TABLES, BY_NAME, DIMENSIONS, LOAD_ID, MARTS, MONTH, TableSpec
 
 STEPS = ("raw", "mart", "all")
 PARALLEL_LOADS = 4  # independent table loads submitted at once
@@ -68,13 +68,13 @@ def source_tables(spark: SparkSession, source: str, since: dt.datetime | None, r
 
 
 def raw_stage(spark: SparkSession, extracts: Extracts | Database | dict[str, DataFrame], wh: Warehouse, since: dt.datetime | None,
-              run_ts: dt.datetime, parallel: int = PARALLEL_LOADS) -> list[tuple]:
-    """Load the four dimensions and the three event tables; returns the audit rows and logs them.
+              run_ts: dt.datetime, parallel: int = PARALLEL_LOADS, specs: tuple[TableSpec, ...] = ALL_TABLES) -> list[tuple]:
+    """Load the four dimensions and the three event tables, or only ``specs``; returns the audit rows.
 
-    The seven loads write separate folders and are independent, so they run concurrently. Each is
-    repeatable on its own, so a run stopped part-way is completed by running it again.
+    The loads write separate folders and are independent, so they run concurrently. Each is
+    repeatable on its own, so a run stopped part-way is completed by running it again; the log holds
+    the tables that it had finished.
     """
-    specs = DIMENSIONS + FACTS
     sources = {spec.name: extracts[spec.name] for spec in specs}  # a bad schema raises before any write
     loads = _concurrently([lambda spec=spec: wh.load_table(spec, sources[spec.name], since, run_ts)
                            for spec in specs], parallel)
@@ -83,7 +83,6 @@ def raw_stage(spark: SparkSession, extracts: Extracts | Database | dict[str, Dat
         if load.tmp_rows is not None:
             audit.append(("tmp", spec.name, load.tmp_rows, run_ts))
         audit.append(("raw", spec.name, load.raw_rows, run_ts))
-    wh.log_loads(_audit_frame(spark, audit))
     return audit
 
 
@@ -93,11 +92,11 @@ def current_raw(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPolicy(),
-               parallel: int = PARALLEL_LOADS) -> dict[str, str]:
-    """Rebuild the three marts from all of raw; returns the new version of each.
+               parallel: int = PARALLEL_LOADS, since: dt.datetime | None = None) -> dict[str, str]:
+    """Rebuild the three marts from all of raw; returns the new version of each. ``since`` is only logged.
 
     The three rebuilds write separate version folders concurrently; each becomes current only
-    when its registry row is appended, which happens one mart at a time after all are written.
+    when its registry row is appended, which happens after all are written.
     """
     build, view = new_load_id(run_ts), wh.pinned()
     view.record_inputs(build)
@@ -106,8 +105,12 @@ def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPoli
     frames = [BUILDERS[name](current, run_ts, policy) for name in names]
     versions = _concurrently([lambda n=n, f=f: wh.write_mart_files(n, f, run_ts)
                               for n, f in zip(names, frames)], parallel)
-    for name, version in zip(names, versions):
+
+    def publish(name: str, version: str) -> None:
         wh.register_mart(name, version, run_ts, build=build)
+        wh.log_write(run_ts, since, "mart", name, wh.read_mart(name).count())
+
+    _concurrently([lambda n=n, v=v: publish(n, v) for n, v in zip(names, versions)], parallel)
     return dict(zip(names, versions))
 
 
@@ -123,62 +126,74 @@ def _attributes_changed(old: DataFrame, new: DataFrame, key: str = "id") -> Data
     return j.where(~F.col("a").eqNullSafe(F.col("b"))).select("k")
 
 
+def _changed_attributes(old: dict[str, DataFrame], new: dict[str, DataFrame], policy: JoinPolicy) -> dict[str, DataFrame]:
+    """The users and games whose mart attributes differ between two sets of current tables; none that stayed the same are listed."""
+    def attributes(current: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+        return (user_attributes(current["users"]),
+                game_attributes(current["games"], genre_names(current["genres"]), developer_names(current["developers"]), policy))
+
+    changed = {}
+    for key, before, after in zip(("user_id", "game_id"), attributes(old), attributes(new)):
+        keys = _attributes_changed(before, after).withColumnRenamed("k", key).persist()
+        if not keys.isEmpty():
+            changed[key] = keys
+    return changed
+
+
 def affected_months(wh: Warehouse, before: dict[str, dict[str, list[str]]],
                     policy: JoinPolicy = JoinPolicy()) -> dict[str, list[int]]:
     """Months of each mart whose rows can differ from the mart built from the loads in ``before``.
 
     A month is affected when any version of a fact loaded since then falls in it (old or new
     versions, found through the fact ids), or when one of its current rows, read from the stored
-    mart, refers to a user or game whose attributes changed. Every other month is unchanged.
+    mart, refers to a user or game whose attributes changed. Every other month is unchanged. The
+    dimensions are compared only if some were loaded, and the mart is read only if some attributes changed.
     """
-    from strata.operators.marts import developer_names, game_attributes, genre_names, user_attributes
-
     raw = {spec.name: wh.read_raw(spec, with_load_id=True) for spec in ALL_TABLES}
-
-    def attributes(current):
-        genres, devs = genre_names(current["genres"]), developer_names(current["developers"])
-        return user_attributes(current["users"]), game_attributes(current["games"], genres, devs, policy)
-
-    new_users, new_games = attributes(current_raw(wh))
-    parts = []
+    now, parts, compared = {spec.name: wh.load_ids(spec) for spec in ALL_TABLES}, [], {}
     for mart, loads in before.items():
         table = MART_FACT[mart]
-        old_users, old_games = attributes({
-            name: latest_by_key(df.where(F.col(LOAD_ID).isin(loads.get(name, []))).drop(LOAD_ID), name)
-            for name, df in raw.items()})
-        users = _attributes_changed(old_users, new_users).withColumnRenamed("k", "user_id")
-        games = _attributes_changed(old_games, new_games).withColumnRenamed("k", "game_id")
-        changed_ids = raw[table].where(~F.col(LOAD_ID).isin(loads.get(table, []))).select("id").distinct()
-        fact_months = raw[table].join(changed_ids, "id", "left_semi").select(
-            C.month_key(BY_NAME[table].event_time).alias(MONTH))
-        stored = wh.read_mart(mart, with_month=True)
-        dim_months = (stored.join(users, "user_id", "left_semi").select(MONTH)
-                      .unionByName(stored.join(games, "game_id", "left_semi").select(MONTH)))
-        parts.append(fact_months.unionByName(dim_months).select(F.lit(mart).alias("mart"), MONTH))
+        news = sorted(set(now[table]) - set(loads.get(table, [])))
+        if news:
+            changed_ids = raw[table].where(F.col(LOAD_ID).isin(news)).select("id").distinct()
+            fact_months = raw[table].join(changed_ids, "id", "left_semi").select(C.month_key(BY_NAME[table].event_time).alias(MONTH))
+            parts.append(fact_months.select(F.lit(mart).alias("mart"), MONTH))
+        built_from = tuple(tuple(sorted(loads.get(spec.name, []))) for spec in DIMENSIONS)
+        if built_from == tuple(tuple(now[spec.name]) for spec in DIMENSIONS):
+            continue
+        if built_from not in compared:
+            old = {spec.name: latest_by_key(raw[spec.name].where(F.col(LOAD_ID).isin(list(ids))).drop(LOAD_ID), spec.name)
+                   for spec, ids in zip(DIMENSIONS, built_from)}
+            compared[built_from] = _changed_attributes(old, current_raw(wh), policy)
+        for key, keys in compared[built_from].items():
+            parts.append(wh.read_mart(mart, with_month=True).join(keys, key, "left_semi").select(F.lit(mart).alias("mart"), MONTH))
     out: dict[str, list[int]] = {mart: [] for mart in before}
     if parts:
         # one job for all marts; at most one row per mart and calendar month reaches the driver
         for mart, month in reduce(DataFrame.unionByName, parts).where(F.col(MONTH).isNotNull()).distinct().collect():
             out[mart].append(month)
+    for keys in (keys for found in compared.values() for keys in found.values()):
+        keys.unpersist()
     return {mart: sorted(ms) for mart, ms in out.items()}
 
 
 def mart_stage_incremental(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPolicy(),
-                           parallel: int = PARALLEL_LOADS) -> dict[str, list[int]]:
+                           parallel: int = PARALLEL_LOADS, marts: tuple[str, ...] = tuple(MARTS),
+                           since: dt.datetime | None = None) -> dict[str, list[int]]:
     """Rebuild only the months of each mart that the loads since its own last build can change.
 
     Gives the same mart contents as a full rebuild (months left alone keep their earlier
     ``_updated_at``). The loads are fixed once at the start, and each mart remembers those that it was
     built from, so a stage that stops part-way is completed by the next one. A mart without an earlier
-    build is built whole. Returns the months rebuilt per mart, none for a whole mart.
+    build is built whole. Returns the months rebuilt per mart, none for a whole mart. ``since`` is only logged.
     """
     use_utc(wh.spark)
     build, view = new_load_id(run_ts), wh.pinned()
-    before = {mart: wh.last_inputs(mart) for mart in MARTS}
+    before = {mart: wh.last_inputs(mart) for mart in marts}
     months = affected_months(view, {mart: loads for mart, loads in before.items() if loads is not None}, policy)
     view.record_inputs(build)
     tasks, names = [], []
-    for mart in MARTS:
+    for mart in marts:
         current = current_raw(view)
         if mart in months:
             if not months[mart]:
@@ -190,9 +205,15 @@ def mart_stage_incremental(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolic
         frame = BUILDERS[mart](current, run_ts, policy)
         tasks.append(lambda m=mart, f=frame: wh.write_mart_files(m, f, run_ts))
         names.append(mart)
-    for mart, version in zip(names, _concurrently(tasks, parallel)):
-        wh.register_mart(mart, version, run_ts, months=months.get(mart), build=build)
-    return {mart: months.get(mart, []) for mart in MARTS}
+    written = dict(zip(names, _concurrently(tasks, parallel)))
+
+    def publish(mart: str) -> None:
+        if mart in written:
+            wh.register_mart(mart, written[mart], run_ts, months=months.get(mart), build=build)
+        wh.log_write(run_ts, since, "mart", mart, wh.read_mart(mart).count())
+
+    _concurrently([lambda m=m: publish(m) for m in marts], parallel)
+    return {mart: months.get(mart, []) for mart in marts}
 
 
 def _audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -249,16 +270,15 @@ def run(spark: SparkSession, source_dir: str, warehouse: str, step: str = "all",
         raise ValueError(f"step must be one of {', '.join(STEPS)}, not {step!r}")
     use_utc(spark)
     run_ts = as_utc(run_ts) or utc_now()
-    wh = Warehouse(spark, warehouse)
+    wh, cut_off = Warehouse(spark, warehouse), resolve_since(since, run_ts)
     audit: list[tuple] = []
     if step in ("raw", "all"):
-        cut_off = resolve_since(since, run_ts)
         audit += raw_stage(spark, source_tables(spark, source_dir, cut_off, run_ts), wh, cut_off, run_ts)
     if step in ("mart", "all"):
         if incremental:
-            mart_stage_incremental(wh, run_ts, policy)
+            mart_stage_incremental(wh, run_ts, policy, since=cut_off)
         else:
-            mart_stage(wh, run_ts, policy)
+            mart_stage(wh, run_ts, policy, since=cut_off)
         for name in MARTS:
             audit.append(("mart", name, wh.read_mart(name).count(), run_ts))
     return _audit_frame(spark, audit)

@@ -6,6 +6,7 @@ Layout::
     <root>/raw/<table>/_load_id=<load>/        append-only history, one folder per load
     <root>/mart/<mart>/version=<v>/_month=<yyyymm>/   one full rebuild per version
     <root>/mart_versions/                      which version of each mart is current
+    <root>/load_log/                           rows that every run wrote to each table
 
 Rules that make runs safe to repeat or restart:
 
@@ -13,6 +14,8 @@ Rules that make runs safe to repeat or restart:
   an earlier one. A run that is repeated appends again; readers take each key's current version.
 * A compaction lists the loads that it replaces. Reads skip those and no others.
 * No write ever targets a path the same job reads.
+* Every note (a line of the load log, a mart's current version, a compaction) is a small file in a folder
+  of its own, so that notes can be added at once from several threads or streams.
 * A mart rebuild goes to a new version folder, and becomes current only after its files are
   committed, by appending one row to ``mart_versions``. Readers therefore see the previous or the
   new mart, never a half-written one, and a stopped run needs no clean-up before it is repeated.
@@ -26,8 +29,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -64,6 +69,17 @@ COMPACTIONS_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+# What one run wrote to one table; ``since`` is NULL for a run without a cut-off.
+LOG_SCHEMA = T.StructType([
+    T.StructField("run_ts", T.TimestampType()),
+    T.StructField("since", T.TimestampType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("rows_written", T.LongType()),
+])
+
+_ARROW = {"string": pa.string(), "timestamp": pa.timestamp("us", "UTC"), "integer": pa.int32(), "long": pa.int64()}
+
 MAX_RECORDS_PER_FILE = 5_000_000
 COMPACTED = "compacted-"
 
@@ -92,7 +108,12 @@ class Warehouse:
     def pinned(self) -> Warehouse:
         """The same warehouse with its raw loads fixed: loads that land later are not seen."""
         view = Warehouse(self.spark, self.root)
-        view._loads = {spec.name: self.load_ids(spec) for spec in ALL_TABLES}
+        view._loads = {spec.name: [] for spec in ALL_TABLES} if self._loads is None else self._loads
+        if self._loads is None:
+            done = self._compactions()
+            loads = [self._stored_raw(spec, done).select(F.lit(spec.name), LOAD_ID).distinct() for spec in ALL_TABLES]
+            for table, load in sorted(reduce(DataFrame.union, loads).collect()):
+                view._loads[table].append(load)
         return view
 
     # ---- paths
@@ -140,6 +161,20 @@ class Warehouse:
     def _count(self, path: str, schema: T.StructType) -> int:
         return self.spark.read.schema(schema).parquet(path).count()
 
+    def _add_note(self, path: str, rows: list[tuple], schema: T.StructType) -> None:
+        # An Arrow table stays in the JVM once it is there; plain rows would start Python workers for every note.
+        kinds = pa.schema([(f.name, _ARROW[f.dataType.typeName()]) for f in schema.fields])
+        notes = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], kinds)
+        self.spark.createDataFrame(notes, schema).coalesce(1).write.parquet(f"{path}/note-{uuid.uuid4().hex}")
+
+    def _notes(self, path: str, schema: T.StructType) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return self.spark.createDataFrame([], schema)
+            raise
+
     # ---- tmp
     def stage(self, spec: TableSpec, batch: DataFrame) -> int:
         """Replace ``tmp.<table>`` with the batch; an empty batch still empties it."""
@@ -150,6 +185,11 @@ class Warehouse:
     def read_tmp(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(staged_schema(spec)).parquet(self.tmp_path(spec.name))
 
+    def staged_rows(self, spec: TableSpec) -> DataFrame:
+        """The last staged batch; empty if there was none yet."""
+        found = self._read(self.tmp_path(spec.name), staged_schema(spec))
+        return self.spark.createDataFrame([], staged_schema(spec)) if found is None else found
+
     # ---- raw
     def append_raw(self, spec: TableSpec, rows: DataFrame, load_id: str) -> int:
         """Write one load of ``raw.<table>``; only a replay of the same stream batch reuses an id."""
@@ -164,19 +204,23 @@ class Warehouse:
         partition column, so their files are never read again. A compacted load counts only once it is
         registered.
         """
+        df = self._stored_raw(spec, self._compactions() if self._loads is None else None)
+        return df if with_load_id else df.drop(LOAD_ID)
+
+    def _compactions(self) -> list[Row]:
+        return self._notes(self.compactions_path, COMPACTIONS_SCHEMA).select("table_name", "load_id", "replaced").collect()
+
+    def _stored_raw(self, spec: TableSpec, compactions: list[Row] | None) -> DataFrame:
         schema = T.StructType(spec.raw.fields + [T.StructField(LOAD_ID, T.StringType())])
         df = self._read(self.raw_path(spec.name), schema, base=True)
         if df is None:
-            df = self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema)
         if self._loads is not None:
-            df = df.where(F.col(LOAD_ID).isin(self._loads[spec.name]))
-        else:
-            done = self._read(self.compactions_path, COMPACTIONS_SCHEMA)
-            rows = [] if done is None else done.where(F.col("table_name") == spec.name).select("load_id", "replaced").collect()
-            ready, replaced = {r.load_id for r in rows}, {r.replaced for r in rows}
-            df = df.where((~F.col(LOAD_ID).startswith(COMPACTED) | F.col(LOAD_ID).isin(sorted(ready)))
-                          & ~F.col(LOAD_ID).isin(sorted(replaced)))
-        return df if with_load_id else df.drop(LOAD_ID)
+            return df.where(F.col(LOAD_ID).isin(self._loads[spec.name]))
+        mine = [r for r in compactions if r.table_name == spec.name]
+        ready, replaced = {r.load_id for r in mine}, {r.replaced for r in mine}
+        return df.where((~F.col(LOAD_ID).startswith(COMPACTED) | F.col(LOAD_ID).isin(sorted(ready)))
+                        & ~F.col(LOAD_ID).isin(sorted(replaced - {None})))
 
     def compact_raw(self, spec: TableSpec) -> str:
         """Write the current version of every key as one new load that replaces the loads it was made from.
@@ -191,8 +235,7 @@ class Warehouse:
         load_id = f"{COMPACTED}{uuid.uuid4().hex[:12]}"
         self.append_raw(spec, latest_by_key(raw, spec.name), load_id)
         rows = [(spec.name, load_id, load, utc_now()) for load in loads]
-        self.spark.createDataFrame(rows or [(spec.name, load_id, None, utc_now())], COMPACTIONS_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.compactions_path)
+        self._add_note(self.compactions_path, rows or [(spec.name, load_id, None, utc_now())], COMPACTIONS_SCHEMA)
         return load_id
 
     def read_raw_load(self, spec: TableSpec, load_id: str) -> DataFrame:
@@ -200,29 +243,43 @@ class Warehouse:
 
     def load_table(self, spec: TableSpec, source: DataFrame, since: dt.datetime | None,
                    run_ts: dt.datetime) -> TableLoad:
-        """Load one table the way the run does: dimensions straight to raw, facts through tmp."""
-        load_id = new_load_id(run_ts)
-        batch = ingest.batch(spec, source, since)
-        if not spec.is_fact:
-            n = self.append_raw(spec, ingest.stamp(batch, run_ts), load_id)
-            return TableLoad(spec.name, load_id, None, n)
-        staged = self.stage(spec, batch)
-        n = self.append_raw(spec, ingest.stamp(self.read_tmp(spec), run_ts), load_id)
+        """Load one table the way the run does: dimensions straight to raw, facts through tmp. Both writes are logged."""
+        return self.load_batch(spec, ingest.batch(spec, source, since), since, run_ts)
+
+    def load_batch(self, spec: TableSpec, batch: DataFrame, since: dt.datetime | None, run_ts: dt.datetime) -> TableLoad:
+        """Load rows that are in loaded form already."""
+        load_id, staged = new_load_id(run_ts), None
+        if spec.is_fact:
+            staged = self.stage(spec, batch)
+            self.log_write(run_ts, since, "tmp", spec.name, staged)
+            batch = self.read_tmp(spec)
+        n = self.append_raw(spec, ingest.stamp(batch, run_ts), load_id)
+        self.log_write(run_ts, since, "raw", spec.name, n)
         return TableLoad(spec.name, load_id, staged, n)
 
-    def log_loads(self, audit: DataFrame) -> None:
-        """Keep the rows that one run loaded per table and layer, empty batches included."""
-        audit.coalesce(1).write.mode("append").parquet(self.load_log_path)
+    def started_at(self, process: str) -> dt.datetime:
+        """When a lasting process was first started; the first call decides."""
+        kind = "process string, at timestamp"
+        path = f"{self.root}/processes"
+        known = self._notes(path, T.StructType.fromDDL(kind)).where(F.col("process") == process)
+        if known.isEmpty():
+            self._add_note(path, [(process, utc_now())], T.StructType.fromDDL(kind))
+            known = self._notes(path, T.StructType.fromDDL(kind)).where(F.col("process") == process)
+        # As microseconds, since a collected timestamp would be shifted to the driver's own time zone.
+        return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=known.agg(F.min(F.unix_micros("at"))).first()[0])
+
+    def log_write(self, run_ts: dt.datetime, since: dt.datetime | None, layer: str, table: str, rows: int) -> None:
+        """Log one finished write, an empty one included; earlier lines never change."""
+        self._add_note(self.load_log_path, [(run_ts, since, layer, table, rows)], LOG_SCHEMA)
 
     def read_load_log(self) -> DataFrame:
-        """One row per run, table and layer: layer, table_name, rows_written and run_ts."""
-        return self.spark.read.parquet(self.load_log_path)
+        """One row per run, layer and table: run_ts, since, layer, table_name and rows_written."""
+        return self._notes(self.load_log_path, LOG_SCHEMA)
 
     def table_rows(self, layer: str, spec: TableSpec) -> int:
         """Rows currently held by ``tmp.<table>`` or ``raw.<table>`` (0 if never written)."""
         if layer == "tmp":
-            df = self._read(self.tmp_path(spec.name), staged_schema(spec))
-            return 0 if df is None else df.count()
+            return self.staged_rows(spec).count()
         return self.read_raw(spec).count()
 
     # ---- mart
@@ -255,37 +312,42 @@ class Warehouse:
         """
         now = utc_now()
         rows = [(mart, version, run_ts, now, m, build) for m in (months if months is not None else [None])]
-        self.spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1).write.mode("append") \
-            .parquet(self.registry_path)
+        self._add_note(self.registry_path, rows, REGISTRY_SCHEMA)
 
     def record_inputs(self, build: str) -> None:
         """Remember the loads that a mart stage reads through this pinned view."""
         rows = [(build, table, load) for table, loads in self._loads.items() for load in loads]
-        self.spark.createDataFrame(rows, INPUTS_SCHEMA).coalesce(1).write.mode("append").parquet(self.inputs_path)
+        self._add_note(self.inputs_path, rows, INPUTS_SCHEMA)
+
+    def last_build(self, mart: str) -> str | None:
+        """The mart stage that wrote the current contents of a mart."""
+        row = self._notes(self.registry_path, REGISTRY_SCHEMA).where(F.col("mart") == mart).orderBy(F.desc("committed_at")).select("build").first()
+        return row.build if row else None
 
     def last_inputs(self, mart: str) -> dict[str, list[str]] | None:
         """The loads per table that the current contents of a mart were built from; None if unknown."""
-        reg = self._read(self.registry_path, REGISTRY_SCHEMA)
-        inputs = self._read(self.inputs_path, INPUTS_SCHEMA)
-        if reg is None or inputs is None:
-            return None
-        row = reg.where(F.col("mart") == mart).orderBy(F.desc("committed_at")).select("build").first()
-        if row is None or row.build is None:
+        build = self.last_build(mart)
+        if build is None:
             return None
         loads: dict[str, list[str]] = {}
-        for table, load in inputs.where(F.col("build") == row.build).select("table_name", "load_id").collect():
+        for table, load in self._notes(self.inputs_path, INPUTS_SCHEMA).where(F.col("build") == build).select("table_name", "load_id").collect():
             loads.setdefault(table, []).append(load)
         return loads
 
+    def copy_notes_to(self, other: Warehouse) -> None:
+        """Take the load log, the compactions and the inputs of the marts to another warehouse."""
+        for name, schema in (("load_log_path", LOG_SCHEMA), ("compactions_path", COMPACTIONS_SCHEMA), ("inputs_path", INPUTS_SCHEMA)):
+            self._notes(getattr(self, name), schema).coalesce(1).write.parquet(f"{getattr(other, name)}/note-{uuid.uuid4().hex}")
+
     def load_ids(self, spec: TableSpec) -> list[str]:
         """The loads of a raw table that reads see (one row per load comes back, not the data)."""
+        if self._loads is not None:
+            return self._loads[spec.name]
         return sorted(r[0] for r in self.read_raw(spec, with_load_id=True).select(LOAD_ID).distinct().collect())
 
     def mart_layout(self, mart: str) -> tuple[str | None, dict[int, str]]:
         """The current full version of a mart and the months later partial rebuilds replaced."""
-        reg = self._read(self.registry_path, REGISTRY_SCHEMA)
-        if reg is None:
-            return None, {}
+        reg = self._notes(self.registry_path, REGISTRY_SCHEMA)
         rows = (reg.where(F.col("mart") == mart).orderBy("committed_at", "version")
                 .select("version", "month").collect())
         full, months = None, {}

@@ -82,10 +82,13 @@ def _part_schemas(df: DataFrame) -> list[T.StructType]:
     return [T.StructType.fromJson(json.loads(x)) for x in sorted(found)]
 
 
-def read_extract(spark: SparkSession, folder: str, table: str | TableSpec) -> DataFrame:
-    """Read one extract with its declared columns, in declared order, checked first."""
+def read_extract(spark: SparkSession, folder: str, table: str | TableSpec, file: str | None = None) -> DataFrame:
+    """Read one extract with its declared columns, in declared order, checked first.
+
+    ``file`` names the extract if it isn't called like its table, as with a later export of the same table.
+    """
     spec = BY_NAME[table] if isinstance(table, str) else table
-    path = table_path(folder, spec.name)
+    path = table_path(folder, file or spec.name)
     extract = spark.read.parquet(path)  # footer metadata only
     found = extract.schema
     for schema in [found, *_part_schemas(extract)]:

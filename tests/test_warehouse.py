@@ -85,4 +85,5 @@ def test_a_run_from_a_database_equals_one_from_files_and_logs_its_loads(spark, s
         pipeline.mart_stage(one, RUN)
         pipeline.mart_stage(two, RUN)
         assert contents(one) == contents(two)
-        assert sorted((r.layer, r.table_name, r.rows_written) for r in two.read_load_log().collect()) == sorted(w[:3] for w in want)
+        logged = sorted((r.layer, r.table_name, r.rows_written) for r in two.read_load_log().collect())
+        assert logged == sorted([w[:3] for w in want] + [("mart", m, len(rows)) for m, rows in contents(two).items()])
