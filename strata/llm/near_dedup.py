@@ -6,11 +6,11 @@ that coordinate. So two permutations give the whole signature. Sets that agree o
 band share a bucket.
 
 No bucket is compared all against all, and none is gathered in one task. Texts with equal sets are one
-class from the start. Each bucket names a leader, every set is compared in full with the leader that it
-shares most buckets with, and links are joined to components. Buckets that still hold several components
-name other leaders, or all members if they are few, until a round finds no new link. What large buckets still
-hold apart is split by rare shingles: two sets that are alike share one among the rarest of each, so comparing
-all that do misses nothing, however many texts have a common body.
+class from the start. Each bucket names a leader from the middle of its family, every set is compared in full with
+the leader that it shares most buckets with, and links are joined to components. Buckets that still hold several
+components name other leaders, until a round finds little. What buckets still hold apart is split by rare
+shingles: two sets that are alike share one among the rarest of each, so comparing all that do misses nothing,
+however many texts have a common body.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import components, pieces, tables, words
@@ -29,10 +29,12 @@ from strata.llm import components, pieces, tables, words
 #: With these, two sets with a similarity of 0.8 miss each other with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
 SLOTS = 1 << 22
-#: In a bucket with up to so many sets each is compared with all that aren't linked to it yet.
+#: Shingles that more sets hold are told apart by how many do.
 SMALL = 64
-#: Leaders of a larger bucket in each round after the first.
-LEADERS = 16
+#: Leaders of a bucket after the first round.
+LEADERS = 8
+#: The search through leaders ends when fewer in a hundred of the compared sets are alike to one.
+WORTH = 20
 #: Shingles whose ranks are looked up at once.
 AT_ONCE = 1 << 14
 #: In hundredths: the smallest share of two sets' union that they must have in common.
@@ -139,23 +141,27 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, alike: int) -> DataFrame:
     return both.where(_alike(F.col("one"), F.col("two"), alike)).select("a", "b").distinct()
 
 
-def _leaders(rows: DataFrame, seeds: range) -> DataFrame:
-    """The leaders of each bucket of `rows` that holds several parts: for each seed the member with the least hash."""
-    order = [F.xxhash64("id", F.lit(seed)) for seed in seeds]
-    heads = rows.groupBy("bucket").agg(F.array(*(F.min(x) for x in order)).alias("heads"), F.min("part").alias("low"),
-                                       F.max("part").alias("high")).where("low != high").select("bucket", F.posexplode("heads").alias("turn", "head"))
-    names = rows.select("id", "size", "part").distinct().select(
-        F.col("id").alias("leader"), F.col("size").alias("its_size"), F.col("part").alias("its_part"), F.posexplode(F.array(*order)).alias("turn", "head"))
-    return heads.join(names, ["turn", "head"]).select("bucket", "leader", "its_size", "its_part").distinct()
+def _leaders(rows: DataFrame, turn: int) -> DataFrame:
+    """The leaders of each bucket of `rows` (bucket, id, size, crowd, part, joined) that holds several parts: one in the first turn, then `LEADERS`.
+
+    They come from the part that has most sets already, so that the sets still outside are compared with it and not all others. Of these they are the ones
+    whose buckets are most crowded: they lie in the middle of their family. Several may seem to, which is why one is not enough for all.
+    """
+    order = [F.desc("joined"), F.desc("crowd"), F.xxhash64("id", F.lit(turn))]
+    mixed = rows.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("bucket")
+    first = rows.join(mixed, "bucket", "left_semi").withColumn("turn", F.row_number().over(Window.partitionBy("bucket").orderBy(*order)))
+    return first.where(F.col("turn") <= (LEADERS if turn else 1)).select("bucket", F.col("id").alias("leader"), F.col("size").alias("its_size"), F.col("part").alias("its_part"))
 
 
-def _pairs(rows: DataFrame, led: DataFrame, alike: int) -> DataFrame:
-    """Each id of `rows` (bucket, id, size, part) with the leaders of its buckets that are in other parts.
+def _pairs(rows: DataFrame, led: DataFrame, alike: int, most: int) -> DataFrame:
+    """Each set of `rows` with `most` of its buckets' leaders that are in other parts, those that it shares most buckets with: low, high and b, the leader.
 
-    Sets whose sizes differ too much to be alike make no pair. `shared` counts the buckets that led to a pair.
+    Sets whose sizes differ too much to be alike make no pair.
     """
     near = 100 * F.least("size", "its_size") >= alike * F.greatest("size", "its_size")
-    return rows.join(led, "bucket").where((F.col("part") != F.col("its_part")) & near).groupBy("id", "leader").agg(F.count("*").alias("shared"))
+    pairs = rows.join(led, "bucket").where((F.col("part") != F.col("its_part")) & near).groupBy("id", "leader").agg(F.count("*").alias("shared"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("shared"), F.xxhash64("leader")))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= most).groupBy(F.least("id", "leader").alias("low"), F.greatest("id", "leader").alias("high")).agg(F.min("leader").alias("b"))
 
 
 def _frequencies(texts: DataFrame) -> np.ndarray:
@@ -231,52 +237,42 @@ def _apart(rows: DataFrame, texts: DataFrame, alike: int) -> DataFrame | None:
 
 
 def _link(members: DataFrame, texts: DataFrame, alike: int) -> DataFrame | None:
-    """Components of alike sets from `members` (bucket, id, size, n: the bucket's sets); None if nothing is alike.
+    """Components of alike sets from `members` (bucket, id, size, crowd: the sets in its buckets); None if nothing is alike.
 
-    The first round compares each set only with the leader that it shares most buckets with, which joins large
-    groups. The second one compares all sets of small buckets that aren't linked yet. Large buckets have several
-    leaders in each round from then on. When these find nothing more, all sets of large buckets that may be alike
-    and aren't linked yet are compared. No pair is compared twice.
+    In each round every set outside its buckets' largest part is compared with a few leaders, so a family of any size takes a few comparisons a
+    set. When few of them find anything more, all sets that may be alike and aren't linked yet are compared. No pair is compared twice.
     """
-    parts, tried, seeds = None, None, range(1)
-    while True:
-        rows = members.withColumn("part", F.col("id"))
-        if parts is not None:
-            rows = members.join(parts.toDF("id", "known"), "id", "left").withColumn("part", F.coalesce("known", "id"))
-        if seeds[0] == 0:
-            led = _leaders(rows, seeds)
-        else:
-            large = rows.where(F.col("n") > SMALL)
-            led = _leaders(large, seeds)
-            if seeds[0] == 1:
-                led = led.union(rows.where(F.col("n") <= SMALL).select("bucket", "id", "size", "part"))
-            else:
-                rows = large
-        pairs = _pairs(rows, led, alike)
-        if tried is None:
-            # The number of shared buckets comes first, then a hash that breaks ties.
-            rank = F.shiftleft("shared", 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64("leader"), 8))
-            pairs = pairs.groupBy("id").agg(F.max_by("leader", rank).alias("leader"))
-        pairs = pairs.groupBy(F.least("id", "leader").alias("low"), F.greatest("id", "leader").alias("high")).agg(F.min("leader").alias("b"))
+    parts, tried, turn = None, None, 0
+
+    def joined(pairs: DataFrame) -> int:
+        """Compares pairs that are new, joins what is alike, and returns how many of a hundred sets were."""
+        nonlocal parts, tried
         if tried is not None:
             pairs = pairs.join(tried, ["low", "high"], "left_anti")
         pairs = tables.stored(pairs.withColumn("a", F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low"))), "pairs")
-        new = None if pairs.isEmpty() else tables.stored(_confirmed(pairs, texts, alike), "alike")
-        if new is not None and not new.isEmpty():
-            parts = tables.stored(components.connected(new if parts is None else new.union(parts)), "components")
-        done = tried is not None and (new is None or new.isEmpty())
+        compared = pairs.select("a").distinct().count()
+        if not compared:
+            return 0
         tried = pairs.select("low", "high") if tried is None else tried.union(pairs.select("low", "high"))
-        if done:
-            break
-        seeds = range(seeds[-1] + 1, seeds[-1] + 1 + LEADERS)
-    pairs = _apart(rows.where(F.col("n") > SMALL), texts, alike)
-    if pairs is None:
-        return parts
-    pairs = pairs.join(tried, ["low", "high"], "left_anti").withColumn("a", F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")))
-    new = tables.stored(_confirmed(tables.stored(pairs, "pairs"), texts, alike), "alike")
-    if new.isEmpty():
-        return parts
-    return tables.stored(components.connected(new if parts is None else new.union(parts)), "components")
+        new = tables.stored(_confirmed(pairs, texts, alike), "alike")
+        found = new.select("a").distinct().count()
+        if found:
+            parts = tables.stored(components.connected(new if parts is None else new.union(parts)), "components")
+        return 100 * found // compared
+
+    def placed() -> DataFrame:
+        if parts is None:
+            return members.withColumn("part", F.col("id")).withColumn("joined", F.lit(1).cast("bigint"))
+        sizes = parts.groupBy("component").agg(F.count("*").alias("joined"))
+        known = parts.join(sizes, "component").select("id", F.col("component").alias("known"), "joined")
+        return members.join(known, "id", "left").withColumn("part", F.coalesce("known", "id")).withColumn("joined", F.coalesce("joined", F.lit(1)))
+
+    while joined(_pairs(placed(), _leaders(placed(), turn), alike, LEADERS if turn else 1)) >= WORTH:
+        turn += 1
+    pairs = _apart(placed(), texts, alike)
+    if pairs is not None:
+        joined(pairs)
+    return parts
 
 
 def group(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
@@ -293,7 +289,8 @@ def group(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     classes = tables.stored(marked.where("size > 0").groupBy(*same).agg(F.min("id").alias("id")).where("id is not null"), "classes")
     placed = marked.join(classes, ["id", *same], "left_semi").select("id", "size", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low != high").select("bucket", "n")
-    members = tables.stored(placed.join(shared, "bucket"), "members")
+    shared = tables.stored(placed.join(shared, "bucket"), "shared-buckets")
+    members = tables.stored(shared.drop("n").join(shared.groupBy("id").agg(F.sum("n").alias("crowd")), "id"), "members")
     texts = docs.where("text is not null").join(members.select("id").distinct(), "id", "left_semi")
     if not marked.groupBy("id").count().where("id is not null and count > 1").isEmpty():
         texts = texts.distinct()

@@ -20,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import vocabulary
+from strata.llm import pieces, vocabulary
 
 NEVER = 1 << 60
-#: Pairs of tokens whose compatibility a worker remembers.
-REMEMBERED_PAIRS = 1_000_000
+#: Pairs of tokens whose compatibility a worker remembers, and pieces whose ids it does.
+REMEMBERED_PAIRS, REMEMBERED = 250_000, 150_000
+#: Bytes of text that are encoded and decoded at once where both go on together.
+AT_ONCE = 1 << 20
 
 
 class PrefixEncoder:
@@ -115,7 +117,7 @@ def _edge(token: int, made_of: dict[int, tuple[int, int, int]], side: int) -> li
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> vocabulary.TextEncoder:
-    return vocabulary.TextEncoder(PrefixEncoder(path).encode_pieces)
+    return vocabulary.TextEncoder(PrefixEncoder(path).encode_pieces, REMEMBERED)
 
 
 @lru_cache(maxsize=2)
@@ -176,6 +178,24 @@ def decode(ids: Column, path: str) -> Column:
     return run(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def encode_checked(text: Column, path: str) -> Column:
+    """A struct of a text's ids and whether decoding them gives the text back.
+
+    Both are done together for a little text at a time, so the ids don't come back to Python and few are held at once. A null text counts as empty.
+    """
+
+    @F.arrow_udf("ids array<int>, lossless boolean")
+    def run(texts: pa.Array) -> pa.Array:
+        ids, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
+        for start, stop in pieces.text_slices(texts, AT_ONCE):
+            part = texts.slice(start, stop - start)
+            ids.append(encoder(path)(part))
+            same.append(pc.equal(decode_ids(ids[-1], path), part))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(same)], ["ids", "lossless"])
+
+    return run(F.coalesce(text, F.lit("")))
+
+
 def encode_documents(docs: DataFrame, path: str | None = None, text: str = "text", to: str = "ids") -> DataFrame:
     """Adds each row's ids as the column `to`, which replaces one of that name; every row stays."""
     return docs.withColumn(to, encode(docs[text], path or vocabulary.default_path()))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strata import session
 
+#: Bytes that go to Python at once.
+BATCH_BYTES = 4 << 20
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Writes rows once to the shared folder and reads them from there, so that a lost executor costs no work."""
@@ -20,3 +23,8 @@ def fresh(name: str, *frames: DataFrame) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def take_small_batches(spark: SparkSession) -> None:
+    """Bounds the batches that go to Python by their bytes. Texts differ so much in length that a number of rows bounds nothing."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)

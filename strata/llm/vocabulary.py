@@ -29,8 +29,8 @@ def default_path(name: str = "byte_bpe_50k.json") -> str:
 class TextEncoder:
     """Encodes texts with a function that gives each distinct piece's ids as packed 32-bit integers."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
-        self._encode_pieces = encode_pieces
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
+        self._encode_pieces, self._remembered = encode_pieces, remembered
         self._known: dict[str, bytes] = {}
 
     def _ids_of(self, distinct: list[str]) -> list[bytes]:
@@ -41,7 +41,7 @@ class TextEncoder:
             new = self._encode_pieces(words)
             for i, ids in zip(missing, new):
                 found[i] = ids
-            room = REMEMBERED - len(self._known)
+            room = self._remembered - len(self._known)
             if room > 0:
                 self._known.update(zip(words[:room], new))
         return found

@@ -84,3 +84,20 @@ def test_components_of_chains_and_stars(spark):
     found = components.connected(spark.createDataFrame(chain[::-1] + star + [(7, 7), (5, 4)], "a long, b long")).collect()
     assert {tuple(r) for r in found} == {(i, 1) for i in range(1, 41)} | {(i, 100) for i in range(100, 160)}
     assert len(found) == 100
+
+
+def test_a_family_takes_a_few_comparisons_a_text(spark, monkeypatch):
+    """A thousand copies of one made-up text, with up to four words changed in each."""
+    draw, compared = random.Random(8), []
+    base = [f"w{draw.randrange(5000)}" for _ in range(200)]
+    rows = []
+    for i in range(1000):
+        copy = list(base)
+        for _ in range(draw.randint(0, 4)):
+            copy[draw.randrange(200)] = f"x{draw.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    real = near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or real(pairs, *rest))
+    found = {r.doc_id: r.component_id for r in near_dedup.group(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()}
+    assert found == {doc: component for doc, _, component, _ in brute_force(rows, 85)}
+    assert sum(compared) < 10 * len(rows), compared
