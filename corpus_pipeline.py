@@ -15,11 +15,13 @@ from strata.llm import mixing, near_dedup, prefix_bpe, quality_model, secret_sca
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the quality classifier, trained on the labels, rejects; so also empty texts if those are labelled bad."""
+    tables.take_small_batches(spark)
     return quality_model.good_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group whose texts share four fifths of their five-word shingles."""
+    tables.take_small_batches(spark)
     return near_dedup.one_of_each(docs)
 
 
@@ -50,9 +52,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     Sorting by `place` gives the order in which the documents were laid out, so that of the mixture.
     """
     path = vocabulary.default_path()
-    coded = prefix_bpe.encode_documents(docs.select("doc_id", "lang", "source", _place(docs).alias("place"), F.coalesce("text", F.lit("")).alias("text")), path)
-    return coded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                        (prefix_bpe.decode(F.col("ids"), path) == F.col("text")).alias("lossless"), "place")
+    tables.take_small_batches(spark)
+    coded = docs.select("doc_id", "lang", "source", _place(docs).alias("place"), prefix_bpe.encode_checked(F.col("text"), path).alias("coded"))
+    return coded.select("doc_id", "lang", "source", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids", "coded.lossless", "place")
 
 
 STAGES = [
