@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -30,6 +30,13 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Writes rows once to the shared folder and reads them from there, so that a lost executor costs no work."""
+    path = new_scratch_path(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def utc_now() -> dt.datetime:
     """The current instant as an aware UTC datetime, to the microsecond."""
     return dt.datetime.now(dt.timezone.utc)
