@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm import components, pieces, tables, words
+from strata.llm import pieces, tables, words
+from strata.operators import components
 
 #: With these, two sets with a similarity of 0.8 miss each other with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
@@ -136,7 +137,7 @@ def _alike(one: Column, two: Column, alike: int) -> Column:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, alike: int) -> DataFrame:
     """The pairs (a, b) whose full sets are alike enough. Many pairs may share b, few share a."""
-    leading = texts.join(pairs.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
+    leading = texts.join(tables.stored(pairs.select(F.col("b").alias("id")).distinct(), "ids"), "id", "left_semi")
     both = pairs.select("a", "b").join(texts.toDF("a", "one"), "a").join(leading.toDF("b", "two"), "b")
     return both.where(_alike(F.col("one"), F.col("two"), alike)).select("a", "b").distinct()
 
@@ -291,7 +292,8 @@ def group(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low != high").select("bucket", "n")
     shared = tables.stored(placed.join(shared, "bucket"), "shared-buckets")
     members = tables.stored(shared.drop("n").join(shared.groupBy("id").agg(F.sum("n").alias("crowd")), "id"), "members")
-    texts = docs.where("text is not null").join(members.select("id").distinct(), "id", "left_semi")
+    # Ids in a table of their own: Spark knows its size before it plans the join, and shuffles the texts only if it is too large to broadcast.
+    texts = docs.where("text is not null").join(tables.stored(members.select("id").distinct(), "ids"), "id", "left_semi")
     if not marked.groupBy("id").count().where("id is not null and count > 1").isEmpty():
         texts = texts.distinct()
     parts = _link(members, tables.stored(texts, "texts"), alike)
@@ -317,7 +319,7 @@ def one_of_each(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     Of rows that are equal in doc_id and text one stays; rows without doc_id all stay. Columns stay as they are.
     """
     verdicts = tables.stored(group(docs, alike), "near-duplicates")
-    dropped = verdicts.where("not kept").select("doc_id").distinct()
+    dropped = tables.stored(verdicts.where("not kept").select("doc_id").distinct(), "ids")
     kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     repeated = verdicts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():

@@ -4,19 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata import session
+from strata.session import stored as stored
 
 #: Bytes that go to Python at once.
 BATCH_BYTES = 4 << 20
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Writes rows once to the shared folder and reads them from there, so that a lost executor costs no work."""
-    path = session.new_scratch_path(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def fresh(name: str, *frames: DataFrame) -> str:
     """`name`, with underscores until no frame has such a column, in whatever case."""
     taken = {c.lower() for frame in frames for c in frame.columns}

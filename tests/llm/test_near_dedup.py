@@ -3,7 +3,8 @@
 import random
 import re
 
-from strata.llm import components, near_dedup
+from strata.llm import near_dedup
+from strata.operators import components
 
 
 def shingle_set(text):
