@@ -146,7 +146,10 @@ def test_models_reach_their_bars(spark, sf01, scratch):
     review = models.review_positive_classifier(spark, sf01, out_dir=f"{scratch}/rev")
     assert review.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert review.count() == review.select("id").distinct().count()
-    assert 0.0 <= models.read_evaluation(spark, f"{scratch}/rev")["areaUnderROC"] <= 1.0
+    exports = [spark.read.parquet(f"{sf01}/{name}.parquet").select(F.lower("id").alias("id")) for name in ("reviews", "reviews_later")]
+    assert review.select("id").exceptAll(exports[0].union(exports[1]).distinct()).count() == 0
+    assert review.count() == exports[0].union(exports[1]).distinct().count()
+    assert models.read_evaluation(spark, f"{scratch}/rev")["areaUnderROC"] >= 0.70
 
     churn = models.player_churn_model(spark, sf01, out_dir=f"{scratch}/churn")
     assert set(r[0] for r in churn.select("split").distinct().collect()) == {"train", "test"}
@@ -170,10 +173,11 @@ def test_text_classifier_learns_a_real_signal(spark, scratch):
             words[-1] = rnd.choice(bad if positive else good)  # some noise
         created = dt.datetime(2025, 1, 1, tzinfo=UTC) + dt.timedelta(hours=7 * i)
         rows.append((f"e{i:05d}", "u", "g", 5, " ".join(words), positive, created))
-    folder = write_extracts(spark, scratch + "/src", {"reviews": rows})
-    scores = models.review_positive_classifier(spark, folder, out_dir=f"{scratch}/m")
+    rows += [("E00000", *rows[0][1:]), ("blank", "u", "g", 5, None, None, rows[0][6])]
+    reviews = Extracts(spark, write_extracts(spark, scratch + "/src", {"reviews": rows}))["reviews"]
+    scores = models.score_reviews(reviews, dt.datetime(2025, 7, 1, tzinfo=UTC), f"{scratch}/m")
     assert models.read_evaluation(spark, f"{scratch}/m")["areaUnderROC"] >= 0.8
-    assert scores.count() == sum(1 for r in rows if r[6] >= models.REVIEW_CUTOFF)
+    assert sorted(r.id for r in scores.collect()) == sorted({r[0].lower() for r in rows})
     model = models.PipelineModel.load(f"{scratch}/m/model")
     probe = spark.createDataFrame([("a", "The GAME Ünïque"), ("b", "the game U\u0308ni\u0308que")], "id string, body string")
     probe = probe.withColumn("text", models.fold_text("body"))
