@@ -1,12 +1,15 @@
 """Quality rules whose cut-offs are chosen so that good documents are seldom rejected.
 
 Fixed rules reject a text with under ten words, or with over a fifth of its words in repeated
-five-word windows. The other rules reject a text whose share of symbols, capitals, punctuation,
-repeated lines or repeated words is at or above a cut-off. Each stratum (a language) gets its own
-cut-offs from labelled documents: going down from the laxest, a cut-off holds while an exact binomial
-test shows that the rule rejects no more than its part of `risk` of all good documents, and the first
-one that fails ends the search. So a sequence needs no correction in itself; the error rate is divided
-by the number of sequences. A stratum with too few labelled documents to show anything gets no cut-off.
+five-word windows. The other rules compare a text's share of symbols, capitals, punctuation,
+repeated lines and repeated words with what is usual for good documents of its stratum (a language).
+A text is rejected if any of them is too many times the usual limit; how many is the stratum's cut-off.
+
+Labelled documents set both. One fold of them gives the usual limits. The others test the cut-offs one after
+the other, from the laxest down: each step adds rejected texts to those of all rules together, and holds while an
+exact binomial test shows that no more than `risk` of all good documents are rejected. The first one that
+fails ends the search, so a stratum is one test, and the error rate is divided by the number of strata that
+have enough labelled documents to show anything. The rest get no cut-off.
 """
 
 from __future__ import annotations
@@ -18,12 +21,15 @@ from pyspark.sql import functions as F
 
 from strata.llm import tables, words
 
-#: The largest share of a stratum's good documents that all rules together may reject.
+#: The largest share of a stratum's good documents that all rules but the fixed ones may reject together.
 RISK = 0.03
-#: The chance that any cut-off of any stratum breaks its part of that.
+#: The chance that the cut-off of any stratum breaks that.
 ERROR = 0.05
-#: Steps of a rule's value that cut-offs lie on; values from 1 on share the last step.
+#: Cut-offs are tenths of the usual limit, up to ten times as much; all beyond share the last step.
 STEPS = 100
+#: The usual limit is the value that so many good documents don't exceed, and LEAST at least.
+USUAL = 0.99
+LEAST = 0.01
 
 
 def _shares(s: Column) -> dict[str, Column]:
@@ -43,8 +49,10 @@ def base_failed(s: Column) -> Column:
     return (s["n_words"] < 10) | (100 * s["n_repeat_words"] > 20 * s["n_words"])
 
 
-def _step(value: Column) -> Column:
-    return F.least(F.floor(value * STEPS), F.lit(STEPS)).cast("int")
+def _step(s: Column, usual: Column) -> Column:
+    """How many tenths of the usual limit a text reaches, by the rule that it breaks most; null without a limit."""
+    worst = F.greatest(*(value / usual[name] for name, value in _shares(s).items()))
+    return F.least(F.floor(worst * 10), F.lit(STEPS)).cast("int")
 
 
 def lowest_cutoff(rejected: dict[int, int], total: int, risk: float, error: float) -> int | None:
@@ -67,42 +75,51 @@ def lowest_cutoff(rejected: dict[int, int], total: int, risk: float, error: floa
     return best
 
 
-def choose_cutoffs(good: DataFrame, stratum: str, statistics: str, risk: float = RISK, error: float = ERROR) -> dict[str, dict[str, int]]:
-    """Each stratum's cut-off of each rule, from good documents alone.
+def tested_strata(sizes: dict[str, int], risk: float, error: float) -> list[str]:
+    """The strata with enough good documents for a cut-off if the error is divided among just these."""
+    ranked = sorted(sizes, key=lambda x: (-sizes[x], x))
+    enough = [m for m, x in enumerate(ranked, 1) if sizes[x] * math.log1p(-risk) <= math.log(error / m)]
+    return ranked[:max(enough, default=0)]
 
-    What reaches the driver is a count for each stratum, rule and step, however many documents there are.
+
+def choose_cutoffs(good: DataFrame, stratum: str, statistics: str, key: str, risk: float = RISK, error: float = ERROR) -> DataFrame:
+    """A row for each stratum with a cut-off: stratum, the rules' `usual` limits and `cutoff`, from good documents alone.
+
+    What reaches the driver is a count for each stratum and step, however many documents there are.
     """
-    shares = _shares(F.col(statistics))
-    steps = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), _step(v).alias("step")) for name, v in shares.items())))
-    counts = good.select(F.col(stratum).alias("stratum"), steps.alias("x")).groupBy("stratum", "x.rule", "x.step").count().collect()
-    by_rule: dict[tuple[str, str], dict[int, int]] = {}
-    for stratum_, rule, step, n in counts:
-        by_rule.setdefault((stratum_, rule), {})[step] = n
-    found: dict[str, dict[str, int]] = {}
-    for (stratum_, rule), rejected in sorted(by_rule.items()):
-        cutoff = lowest_cutoff(rejected, sum(rejected.values()), risk / len(shares), error / len(by_rule))
-        if cutoff is not None:
-            found.setdefault(stratum_, {})[rule] = cutoff
-    return found
+    # Thousandths keep the exact percentile's table of values small.
+    limits = [F.greatest(F.percentile(F.round(F.least(v, F.lit(1.0)), 3), F.lit(USUAL)), F.lit(LEAST)).alias(name)
+              for name, v in _shares(F.col(statistics)).items()]
+    first = fold(F.col(key)) == 1
+    usual = tables.stored(good.where(first).groupBy(F.col(stratum).alias("stratum")).agg(F.struct(*limits).alias("usual")), "usual-limits")
+    steps = good.where(~first).select(F.col(stratum).alias("stratum"), F.col(statistics).alias("s")).join(F.broadcast(usual), "stratum")
+    by_stratum: dict[str, dict[int, int]] = {}
+    for name, step, n in steps.groupBy("stratum", _step(F.col("s"), F.col("usual")).alias("step")).count().collect():
+        by_stratum.setdefault(name, {})[step] = n
+    sizes = {name: sum(rejected.values()) for name, rejected in by_stratum.items()}
+    tested = tested_strata(sizes, risk, error)
+    found = [(name, lowest_cutoff(by_stratum[name], sizes[name], risk, error / len(tested))) for name in tested]
+    return usual.join(F.broadcast(good.sparkSession.createDataFrame(found, "stratum string, cutoff int")), "stratum").where("cutoff is not null")
 
 
 def judge(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
     """Adds base_failed and kept to rows with doc_id, lang and `statistics` of their text.
 
     `labels` has doc_id and quality (1: good). Four fifths of the labelled documents, by their id's CRC-32,
-    choose the cut-offs; the others are left for measuring. An empty text fails the fixed rules; a null
+    choose the limits and cut-offs; the others are left for measuring. An empty text fails the fixed rules; a null
     language is a stratum of its own; labels without a document or a value are passed over.
+    Every row stays, repeated ones too; columns named base_failed or kept are replaced.
     """
-    stratum, label = tables.fresh("stratum", docs), tables.fresh("label", docs)
+    stratum, label, rule = (tables.fresh(x, docs) for x in ("stratum", "label", "rule"))
+    columns = [c for c in docs.columns if c not in ("base_failed", "kept")]
     docs = tables.stored(docs.withColumn(stratum, F.coalesce("lang", F.lit(""))), "quality-rules")
     marks = labels.where((F.col("quality") == 1) & (fold(F.col("doc_id")) != 0)).select(F.col("doc_id").alias(label)).distinct()
     good = docs.join(marks, F.col("doc_id") == F.col(label)).where(~base_failed(F.col("statistics")))
-    rejected = F.lit(False)
-    for name, of in choose_cutoffs(good, stratum, "statistics", risk, error).items():
-        broken = [_step(_shares(F.col("statistics"))[rule]) >= cutoff for rule, cutoff in of.items()]
-        rejected = rejected | (F.col(stratum) == name) & F.greatest(*broken, F.lit(False))
+    rules = choose_cutoffs(good, stratum, "statistics", "doc_id", risk, error).select(F.struct("*").alias(rule))
     failed = base_failed(F.col("statistics"))
-    return docs.withColumns({"base_failed": failed, "kept": ~failed & ~rejected}).drop(stratum)
+    rejected = F.coalesce(_step(F.col("statistics"), F.col(f"{rule}.usual")) >= F.col(f"{rule}.cutoff"), F.lit(False))
+    judged = docs.join(F.broadcast(rules), F.col(stratum) == F.col(f"{rule}.stratum"), "left")
+    return judged.select(*columns, failed.alias("base_failed"), (~failed & ~rejected).alias("kept"))
 
 
 def fold(doc_id: Column) -> Column:
