@@ -1,13 +1,14 @@
 """Secrets in texts: known forms, and strings that look drawn at random; DataFrame functions alone.
 
 Known forms are found by pattern. Every other run of at least twenty letters, digits and +/_=- is a
-candidate. Its encoding (hexadecimal, letters and digits of one case, or Base64) gives the alphabet that a
+candidate. Its encoding (hexadecimal, letters of one case, with digits or without, or Base64) gives the alphabet that a
 random string would draw from, and three tests ask whether it could be one: the chi-squared statistic of
 its characters' counts, the number of runs above and below the alphabet's middle, and the correlation of
 neighbours. Ordinary words can pass them by chance, mostly short ones. So a candidate also needs evidence
-against being a word: in words, letters of a case, digits and signs seldom take turns. How unlikely its
-number of changes is for a word of its length is bounded by Chernoff's inequality, and the procedure of
-Benjamini and Hochberg, applied to each band of lengths by itself, bounds the share of false finds.
+against being a word of its length. In words, a few letters come up often, so that many pairs of letters are
+equal, which the chi-squared statistic counts; and letters of a case, digits and signs seldom take turns. How
+unlikely a word has so few equal pairs, and so many turns, is bounded by Chernoff's inequality for each, and
+the procedure of Benjamini and Hochberg, applied to each band of lengths by itself, bounds the share of false finds.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ KINDS = ("assign", "access", "hex", "random")
 FAR = 3.0
 #: In words, at most this share of neighbours differ in kind.
 CHANGES = 0.1
+#: In words, at least this share of all pairs of letters are equal; they come up in clumps of about so many.
+EQUAL = 0.06
+CLUMP = 2.0
 #: The largest expected share of words among the random strings found in a band of lengths.
 FALSE_FINDS = 0.01
 #: Chances are rounded up to powers of ten with so many steps each.
@@ -65,6 +69,7 @@ def _evidence(match: Column) -> Column:
     digits, lower, upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     bare = F.rtrim(match, F.lit("="))
     alphabet = (F.when(bare.rlike("^[0-9a-f]+$"), F.lit(digits + lower[:6])).when(bare.rlike("^[0-9A-F]+$"), F.lit(digits + upper[:6]))
+                .when(bare.rlike("^[a-z]+$"), F.lit(lower)).when(bare.rlike("^[A-Z]+$"), F.lit(upper))
                 .when(bare.rlike("^[0-9a-z]+$"), F.lit(digits + lower)).when(bare.rlike("^[0-9A-Z]+$"), F.lit(digits + upper))
                 .otherwise(F.lit(digits + upper + lower + "+/_-=")))
 
@@ -88,8 +93,10 @@ def _evidence(match: Column) -> Column:
         rate = F.size(F.filter(pairs(F.transform(letters, _kind_of)), lambda p: p["a"] != p["b"])) / (size - 1)
         part = lambda p, q: F.when(p > 0, p * F.ln(p / q)).otherwise(0.0)
         chance = F.when(rate > CHANGES, (size - 1) * (part(rate, F.lit(CHANGES)) + part(1 - rate, F.lit(1 - CHANGES)))).otherwise(0.0)
+        equal, usual = (squares - size) / 2, size * (size - 1) / 2 * EQUAL
+        few = F.when(equal < usual, (usual - equal + F.when(equal > 0, equal * F.ln(equal / usual)).otherwise(0.0)) / CLUMP).otherwise(0.0)
         random = (F.abs(uniform) <= FAR) & (F.abs(runs) <= FAR) & (F.abs(serial) <= FAR) & (above > 0) & (above < size)
-        return F.when(random, F.floor(chance / F.ln(F.lit(10.0)) * STEPS).cast("int")).otherwise(-1)
+        return F.when(random, F.floor((chance + few) / F.ln(F.lit(10.0)) * STEPS).cast("int")).otherwise(-1)
 
     # A one-element array names the letters once, so that they aren't taken apart again for every use.
     judged = F.transform(F.array(F.struct(F.split(bare, "").alias("letters"), alphabet.alias("alphabet"))), judge)[0]

@@ -43,6 +43,16 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert len(hits) >= 55
 
 
+def test_random_strings_of_one_case_are_found(spark):
+    draw = random.Random(9)
+    words = ["".join(draw.choices(["th", "er", "ing", "on", "tion", "ou", "le", "an"], k=draw.choice([12, 30]))) for _ in range(200)]
+    keys = ["".join(draw.choices(letters, k=120)) for letters in (string.ascii_lowercase, string.ascii_uppercase, string.ascii_uppercase + "234567") for _ in range(20)]
+    rows = spark.createDataFrame(list(enumerate(words + keys)), "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.scan(rows).where("size(secrets) > 0").collect()}
+    assert not found & set(range(len(words)))
+    assert all(len(found & set(range(a, a + 20))) >= 17 for a in range(len(words), len(words) + len(keys), 20))
+
+
 def test_masking_keeps_all_else(spark):
     rows = [(1, 'é token = "deadbeefdeadbeefdeadbeef" x', 9, "s"), (2, "nothing here", 12, None), (3, None, None, "t"), (1, "", 0, "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, secrets string")
