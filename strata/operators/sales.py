@@ -67,6 +67,22 @@ def paying_users_by_month(fact_purchases: DataFrame) -> DataFrame:
         "arppu", F.when(F.col("payers") > 0, F.col("revenue").cast("double") / F.col("payers")))
 
 
+def restated_sales(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Figures that differ between two states of the sales mart, by month, genre, country and currency.
+
+    Groups are those stored in the mart, so '' is one and a NULL currency is another. A group that one state lacks
+    has 0 there. Both states are summed up in one pass, so a busy month shrinks in every task before anything moves.
+    """
+    keys = ("year_month", "genre_name", "user_country", "currency")
+    rows = [mart.select(*keys, "price_paid", F.lit(late).alias("late")) for mart, late in ((before, False), (after, True))]
+    late, nothing = F.col("late"), F.lit(0).cast("decimal(22,2)")
+    revenue = lambda side: F.coalesce(C.money_sum(F.when(side, F.col("price_paid"))), nothing)
+    sums = rows[0].unionByName(rows[1]).groupBy(*keys).agg(
+        F.count_if(~late).alias("purchases_before"), F.count_if(late).alias("purchases_after"),
+        revenue(~late).alias("revenue_before"), revenue(late).alias("revenue_after"))
+    return sums.where("purchases_before != purchases_after or revenue_before != revenue_after")
+
+
 def revenue_cube(fact_purchases: DataFrame) -> DataFrame:
     """Revenue for every subset of (month, genre, country), currency always kept.
 

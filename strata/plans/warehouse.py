@@ -345,11 +345,18 @@ class Warehouse:
             return self._loads[spec.name]
         return sorted(r[0] for r in self.read_raw(spec, with_load_id=True).select(LOAD_ID).distinct().collect())
 
-    def mart_layout(self, mart: str) -> tuple[str | None, dict[int, str]]:
-        """The current full version of a mart and the months later partial rebuilds replaced."""
-        reg = self._notes(self.registry_path, REGISTRY_SCHEMA)
-        rows = (reg.where(F.col("mart") == mart).orderBy("committed_at", "version")
-                .select("version", "month").collect())
+    def mart_layout(self, mart: str, run_ts: dt.datetime | None = None) -> tuple[str | None, dict[int, str]]:
+        """The full version of a mart and the months later partial rebuilds replaced: now, or as the run of ``run_ts`` left them."""
+        reg = self._notes(self.registry_path, REGISTRY_SCHEMA).where(F.col("mart") == mart)
+        if run_ts is not None:
+            asked = C.run_time(run_ts)
+            if self.read_load_log().where((F.col("layer") == "mart") & (F.col("table_name") == mart) & (F.col("run_ts") == asked)).isEmpty():
+                raise LookupError(f"no run of {run_ts.isoformat()} has built {mart}")
+            # A run that found nothing to rebuild left the mart as the run before it.
+            latest = lambda runs: F.max(F.when(runs, F.col("committed_at")))
+            left = reg.agg(F.coalesce(latest(F.col("run_ts") == asked), latest(F.col("run_ts") < asked)).alias("left_at"))
+            reg = reg.join(F.broadcast(left), F.col("committed_at") <= F.col("left_at"))
+        rows = reg.orderBy("committed_at", "version").select("version", "month").collect()
         full, months = None, {}
         for version, month in rows:
             if month is None:
@@ -358,14 +365,14 @@ class Warehouse:
                 months[month] = version
         return full, months
 
-    def read_mart(self, mart: str, with_month: bool = False) -> DataFrame:
-        """The current contents of a mart; ``_month`` is its partition column.
+    def read_mart(self, mart: str, with_month: bool = False, run_ts: dt.datetime | None = None) -> DataFrame:
+        """The contents of a mart, now or as the run of ``run_ts`` left it; ``_month`` is its partition column.
 
         Months replaced by partial rebuilds are read from their newest version and every other
         month from the last full version; each read is pruned to its months by the partition filter.
         """
         schema, _ = MARTS[mart]
-        full, months = self.mart_layout(mart)
+        full, months = self.mart_layout(mart, run_ts)
         cols = T.StructType(schema.fields + [T.StructField(MONTH, T.IntegerType())])
         parts = []
         if full is not None:
