@@ -87,7 +87,9 @@ def schedule(sizes: DataFrame, block: int = BLOCK) -> DataFrame:
     going = F.filter(F.transform(ways, lambda x: F.struct(
         x["of"]["source"].alias("source"), x["of"]["documents"].alias("documents"), x["sent"].alias("sent"), (x["then"] - x["sent"]).alias("slots"))),
         lambda x: (x["slots"] > 0) & (x["sent"] * block < x["documents"]))
-    turns = each.select("turn", before.alias("before"), going.alias("going")).where("size(going) > 0").repartition("turn")
+    turns = each.select("turn", before.alias("before"), going.alias("going")).where("size(going) > 0")
+    # With a number given, Spark doesn't merge the rounds, which are small but costly, into one task.
+    turns = turns.repartition(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "turn")
     slots = turns.select("turn", "before", "going", F.posexplode(_round_of_slots(F.col("going"))).alias("slot", "i")).select(
         "turn", "before", "slot", F.col("going")[F.col("i")].alias("of"))
     number = F.col("of.sent") + F.row_number().over(Window.partitionBy("turn", "of.source").orderBy("slot")) - 1
