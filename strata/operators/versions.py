@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions import columns as C
 from strata.tables import GAME_SESSIONS, GAMES, LOADED_AT
 
-# Preferred order inside one load, before the remaining columns break any tie deterministically.
+# Preferred order inside one load. Rows that are equal in it are copies.
 _WITHIN_LOAD = {
     GAME_SESSIONS.name: "ended_at",
     GAMES.name: "updated_at",
@@ -22,13 +22,14 @@ _WITHIN_LOAD = {
 
 
 def version_order(df: DataFrame, table: str | None = None, stamp: str = LOADED_AT) -> list[Column]:
-    """Latest load first, then the table's own preference, then every other column."""
-    first = [F.col(stamp).desc_nulls_last()] if stamp in df.columns else []
-    within = _WITHIN_LOAD.get(table or "")
-    preferred = [F.col(within).desc_nulls_last()] if within else []
-    named = {stamp, "id"} | ({within} if within else set())
-    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in named]
-    return first + preferred + rest
+    """Latest load first, then the table's own preference.
+
+    No other column takes part, so that a job reads and shuffles only the columns that it uses.
+    """
+    order = [stamp] if stamp in df.columns else []
+    if table in _WITHIN_LOAD:
+        order.append(_WITHIN_LOAD[table])
+    return [F.col(c).desc_nulls_last() for c in order] or [F.lit(0)]
 
 
 def latest_by_key(df: DataFrame, table: str | None = None, key: str = "id",
