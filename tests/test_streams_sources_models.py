@@ -156,6 +156,20 @@ def test_models_reach_their_bars(spark, sf01, scratch):
     assert models.read_evaluation(spark, f"{scratch}/churn")["areaUnderROC"] >= 0.60
 
 
+def test_churn_scores_players_whose_sessions_end_before_they_start(spark, scratch):
+    from helpers import write_extracts
+
+    rows = []
+    for i in range(40):
+        start = dt.datetime(2025, 9, 1 + i % 28, 12, tzinfo=UTC)
+        rows.append((f"s{i}", f"u{i}", "g", start, start + dt.timedelta(minutes=-90 if i % 4 == 0 else 30)))
+        if i % 3:
+            rows.append((f"t{i}", f"u{i}", "g", start + dt.timedelta(days=60), None))
+    source = write_extracts(spark, f"{scratch}/src", {"game_sessions": rows})
+    scores = models.player_churn_model(spark, source, out_dir=f"{scratch}/m").collect()
+    assert {r.user_id for r in scores} == {f"u{i}" for i in range(40)} and all(0 <= r.probability <= 1 for r in scores)
+
+
 def test_text_classifier_learns_a_real_signal(spark, scratch):
     """Made-up reviews whose words decide the thumb: held-out AUC must be high, and case or
     Unicode form must not change a score."""
