@@ -155,8 +155,9 @@ def affected_months(wh: Warehouse, before: dict[str, dict[str, list[str]]],
         table = MART_FACT[mart]
         news = sorted(set(now[table]) - set(loads.get(table, [])))
         if news:
-            changed_ids = raw[table].where(F.col(LOAD_ID).isin(news)).select("id").distinct()
-            fact_months = raw[table].join(changed_ids, "id", "left_semi").select(C.month_key(BY_NAME[table].event_time).alias(MONTH))
+            events = C.pack_keys(raw[table], ["id"])
+            changed_ids = events.where(F.col(LOAD_ID).isin(news)).select("id").distinct()
+            fact_months = events.join(changed_ids, "id", "left_semi").select(C.month_key(BY_NAME[table].event_time).alias(MONTH))
             parts.append(fact_months.select(F.lit(mart).alias("mart"), MONTH))
         built_from = tuple(tuple(sorted(loads.get(spec.name, []))) for spec in DIMENSIONS)
         if built_from == tuple(tuple(now[spec.name]) for spec in DIMENSIONS):
@@ -200,8 +201,10 @@ def mart_stage_incremental(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolic
                 continue
             spec = BY_NAME[MART_FACT[mart]]
             raw, in_months = view.read_raw(spec), C.month_key(spec.event_time).isin(months[mart])
+            keys = C.text_keys(raw)
+            raw = C.pack_keys(raw, keys)  # before the join, whose partitions then serve the collapse too
             ids = raw.where(in_months).select("id").distinct()
-            current[spec.name] = latest_by_key(raw.join(ids, "id", "left_semi"), spec.name).where(in_months)
+            current[spec.name] = C.unpack_keys(latest_by_key(raw.join(ids, "id", "left_semi"), spec.name).where(in_months), keys)
         frame = BUILDERS[mart](current, run_ts, policy)
         tasks.append(lambda m=mart, f=frame: wh.write_mart_files(m, f, run_ts))
         names.append(mart)

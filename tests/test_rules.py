@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from helpers import ts, write_extracts
 from strata.functions import columns as C
 from strata.operators import ingest, quality
@@ -87,6 +89,30 @@ def test_increment_is_inclusive_and_unbounded(spark, scratch):
     assert ingest.batch(PURCHASES, src, ts("2030-01-01 00:00:00")).count() == 0
 
 
+def test_packed_keys_come_back_unchanged_and_stay_different(spark):
+    keys = [U1, U1.upper(), U1.replace("-", ""), U1 + "\n", "", "x", "sixteen letters!", "Ünï", "0" * 36, None]
+    rows = spark.createDataFrame([(k,) for k in keys], "id string").withColumn("packed", C.pack_key("id"))
+    got = rows.withColumn("back", C.unpack_key("packed")).collect()
+    assert [r.back for r in got] == keys and len({r.packed and bytes(r.packed) for r in got}) == len(keys)
+    assert len(got[0].packed) == 16
+
+
+def test_warehouse_files_and_shuffles_keep_ids_small(spark, scratch):
+    """Ids are random hexadecimal digits: 16 bytes of information in 36 characters."""
+    import glob
+    import os
+
+    n, key = 20_000, lambda c: F.regexp_replace(F.md5(F.concat(F.lit(c), F.col("id").cast("string"))), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    rows = spark.range(n).select(key("p").alias("id"), key("u").alias("user_id"), key("g").alias("game_id"), F.lit(1).cast("decimal(8,2)").alias("price_paid"),
+                                 F.lit(0).cast("smallint").alias("discount_pct"), F.lit("USD").alias("currency"), F.lit(RUN).cast("timestamp").alias("purchased_at"))
+    wh = Warehouse(spark, f"{scratch}/w")
+    wh.load_table(PURCHASES, rows, None, RUN)
+    for layer in ("tmp", "raw"):
+        assert sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/w/{layer}/**/*.parquet", recursive=True)) < n * 3 * 25
+    plan = latest_by_key(wh.read_raw(PURCHASES), "purchases")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("unhex")  # packed below the window, so before its shuffle
+
+
 def test_latest_by_key_rules(spark):
     t1, t2 = ts("2026-01-01 00:00:00"), ts("2026-01-02 00:00:00")
     s, e1, e2 = ts("2025-01-01 10:00:00"), ts("2025-01-01 11:00:00"), ts("2025-01-01 12:00:00")
