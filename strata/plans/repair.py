@@ -32,15 +32,17 @@ def missed_events(spec: TableSpec, events: DataFrame, raw: DataFrame) -> DataFra
     Only sessions change after they were made. For the other events the ids alone are compared, so nothing else of either side is read
     or shuffled until it is known what is missing. Copies count once. Events without an id can't be recognised and are left out.
     """
-    events = events.where(F.col("id").isNotNull())
+    ids = C.text_keys(events)
+    events, raw = C.pack_keys(events.where(F.col("id").isNotNull()), ids), C.pack_keys(raw, ids)
     if spec is not GAME_SESSIONS:
         missing = events.select("id").distinct().join(raw.select("id").distinct(), "id", "left_anti")
-        return latest_by_key(events.join(missing, "id", "left_semi"), spec.name).withColumn(REPAIR, F.lit(MISSING))
+        return C.unpack_keys(latest_by_key(events.join(missing, "id", "left_semi"), spec.name), ids).withColumn(REPAIR, F.lit(MISSING))
     state = F.struct(*[c for c in events.columns if c != "id"])
     held = latest_by_key(raw, spec.name).select("id", state.alias("_held"))
     compared = latest_by_key(events, spec.name).join(held, "id", "left")
-    return (compared.where(F.col("_held").isNull() | (F.col("_held") != state))
-            .withColumn(REPAIR, F.when(F.col("_held").isNull(), MISSING).otherwise(OUTDATED)).drop("_held"))
+    found = compared.where(F.col("_held").isNull() | (F.col("_held") != state)) \
+        .withColumn(REPAIR, F.when(F.col("_held").isNull(), MISSING).otherwise(OUTDATED)).drop("_held")
+    return C.unpack_keys(found, ids)
 
 
 def repair_events(wh: Warehouse, source: Mapping[str, DataFrame], run_ts: dt.datetime | str | None = None,
