@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import columns as C
-from strata.operators.versions import latest_by_key
+from strata.operators.versions import current_events, latest_by_key
 
 from strata.operators.marts import BUILDERS, developer_names, game_attributes, genre_names, user_attributes
 from strata.operators.joins import JoinPolicy
@@ -102,9 +102,14 @@ def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPoli
     view.record_inputs(build)
     current = current_raw(view)
     names = list(MARTS)
-    frames = [BUILDERS[name](current, run_ts, policy) for name in names]
-    versions = _concurrently([lambda n=n, f=f: wh.write_mart_files(n, f, run_ts)
+    tables = [MART_FACT[name] for name in names]
+    events = _concurrently([lambda t=t: current_events(view.read_raw(BY_NAME[t]), t) for t in tables], parallel)
+    current.update({table: rows for table, (rows, _) in zip(tables, events)})
+    frames = [BUILDERS[name](current, run_ts, policy, stored=True) for name in names]
+    versions = _concurrently([lambda n=n, f=f: wh.write_mart_files(n, f, run_ts, by_month=True)
                               for n, f in zip(names, frames)], parallel)
+    for _, cached in events:
+        cached.unpersist()
 
     def publish(name: str, version: str) -> None:
         wh.register_mart(name, version, run_ts, build=build)
@@ -193,22 +198,21 @@ def mart_stage_incremental(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolic
     before = {mart: wh.last_inputs(mart) for mart in marts}
     months = affected_months(view, {mart: loads for mart, loads in before.items() if loads is not None}, policy)
     view.record_inputs(build)
-    tasks, names = [], []
+    tasks, names, cached = [], [], []
     for mart in marts:
         current = current_raw(view)
-        if mart in months:
-            if not months[mart]:
-                continue
-            spec = BY_NAME[MART_FACT[mart]]
-            raw, in_months = view.read_raw(spec), C.month_key(spec.event_time).isin(months[mart])
-            keys = C.text_keys(raw)
-            raw = C.pack_keys(raw, keys)  # before the join, whose partitions then serve the collapse too
-            ids = raw.where(in_months).select("id").distinct()
-            current[spec.name] = C.unpack_keys(latest_by_key(raw.join(ids, "id", "left_semi"), spec.name).where(in_months), keys)
-        frame = BUILDERS[mart](current, run_ts, policy)
-        tasks.append(lambda m=mart, f=frame: wh.write_mart_files(m, f, run_ts))
+        if mart in months and not months[mart]:
+            continue
+        spec = BY_NAME[MART_FACT[mart]]
+        events, repeated = current_events(view.read_raw(spec), spec.name)
+        current[spec.name] = events.where(C.month_key(spec.event_time).isin(months[mart])) if mart in months else events
+        frame = BUILDERS[mart](current, run_ts, policy, stored=True)
+        tasks.append(lambda m=mart, f=frame: wh.write_mart_files(m, f, run_ts, by_month=True))
         names.append(mart)
+        cached.append(repeated)
     written = dict(zip(names, _concurrently(tasks, parallel)))
+    for repeated in cached:
+        repeated.unpersist()
 
     def publish(mart: str) -> None:
         if mart in written:

@@ -9,8 +9,8 @@ from helpers import ts, write_extracts
 from strata.functions import columns as C
 from strata.operators import ingest, quality
 from strata.operators.joins import JoinPolicy, lookup
-from strata.operators.marts import build_fact_purchases, build_fact_sessions
-from strata.operators.versions import latest_by_key
+from strata.operators.marts import BUILDERS, build_fact_purchases, build_fact_sessions
+from strata.operators.versions import current_events, latest_by_key
 from strata.plans import pipeline
 from strata.plans.views import FullLoad
 from strata.plans.warehouse import Warehouse
@@ -130,6 +130,37 @@ def test_latest_by_key_rules(spark):
     assert latest_by_key(games, "games").collect()[0]["title"] == "New"
 
 
+def test_current_events_move_only_rows_with_several_versions(spark):
+    def session(key, load, ended):
+        return (key, "u", "g", ts("2025-01-01 10:00"), ended, 0, ts(load))
+    end, first, second = ts("2025-01-01 11:00"), "2025-02-01", "2025-02-02"
+    again = [session(f"s{i}", load, end) for load in (first, second) for i in range(20)]
+    cases = {
+        "none twice": [session(f"s{i}", first, end) for i in range(20)],
+        "a load repeated": again,
+        "a load repeated in part": again + [session("old", first, None), session("old", first, end), session("new", second, None)],
+        "no id": [session(None, first, None), session(None, second, end), session("a", first, end)],
+    }
+    for name, rows in cases.items():
+        df = spark.createDataFrame(rows, GAME_SESSIONS.raw)
+        want = sorted(latest_by_key(df, "game_sessions").collect(), key=str)
+        for limit in (0, 100):
+            got, cached = current_events(df, "game_sessions", limit)
+            assert sorted(got.collect(), key=str) == want, name
+            # Once the first load is known to be repeated whole, no id of the second has another version.
+            assert cached.count() == {"none twice": 0, "a load repeated": 0}.get(name, cached.count())
+            cached.unpersist()
+
+
+def test_stored_marts_are_laid_out_while_rows_are_narrow(spark, scratch):
+    write_extracts(spark, scratch, {})
+    full = FullLoad(spark, scratch)
+    plan = BUILDERS["fact_purchases"](full.current, full.run_ts, stored=True)._jdf.queryExecution().analyzed().toString().split("\n")
+    moved = next(below for line, below in zip(plan, plan[1:]) if "RebalancePartitions" in line)
+    assert "user_id" in moved and "game_title" not in moved and "year_month" not in moved
+    assert "RebalancePartitions" not in full.fact_purchases._jdf.queryExecution().analyzed().toString()
+
+
 def test_lookup_plans_agree(spark):
     fact = spark.createDataFrame([(k,) for k in ["a"] * 50 + ["b"] * 3 + ["z", None, None]], "k string")
     dim = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
