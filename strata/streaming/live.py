@@ -46,7 +46,8 @@ def start_live_marts(spark: SparkSession, landing: dict[str, str], warehouse: st
                      files_per_batch: int | None = None, every: str | None = None, policy: JoinPolicy = JoinPolicy()) -> list[StreamingQuery]:
     """Start a stream for each event table in ``landing`` (table name to the folder where its files appear).
 
-    Events of any age are taken. ``every`` (such as "1 minute") keeps the streams running; without it they take what is there and end. After a stop, a start with the same ``checkpoint`` goes on.
+    Events of any age are taken. ``every`` (such as "1 minute") keeps the streams running; without it they take what is there and end.
+    Each batch rebuilds the months that it touches, so ``files_per_batch`` should be large where many files wait. After a stop, a start with the same ``checkpoint`` goes on.
     """
     use_utc(spark)
     wh = Warehouse(spark, warehouse)
