@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import columns as C
-from strata.plans.warehouse import COMPRESSION, Warehouse
+from strata.plans.warehouse import WRITE_OPTIONS, Warehouse
 from strata.session import as_utc, use_utc, utc_now
 from strata.tables import ALL_TABLES, FACTS, LOAD_ID, MARTS, USERS
 
@@ -55,7 +55,7 @@ def erase_accounts(wh: Warehouse, accounts: DataFrame, target: str, run_ts: dt.d
         if spec.is_fact or spec is USERS:
             changed = naming(rows, "user_id" if spec.is_fact else "id")
             rows = without_accounts(rows, accounts) if spec.is_fact else rows.join(accounts, "id", "left_anti").select(rows.columns)
-        rows.write.option("compression", COMPRESSION).partitionBy(LOAD_ID).parquet(new.raw_path(spec.name))
+        rows.write.options(**WRITE_OPTIONS).partitionBy(LOAD_ID).parquet(new.raw_path(spec.name))
         if spec.is_fact or spec is USERS:
             report.append(("raw", spec.name, changed, new.table_rows("raw", spec)))
     for spec in FACTS:

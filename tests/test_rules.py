@@ -2,7 +2,9 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from helpers import ts, write_extracts
@@ -152,6 +154,18 @@ def test_current_events_move_only_rows_with_several_versions(spark):
             cached.unpersist()
 
 
+def test_ids_of_many_games_are_stored_once(spark, scratch):
+    game = F.md5(F.pmod(F.xxhash64("id"), F.lit(30_000)).cast("string"))
+    rows = spark.range(0, 120_000, 1, 1).select(F.col("id").cast("string").alias("id"), F.concat(game, F.lit("0000")).alias("game_id"))
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in PURCHASES.raw.fields if f.name not in rows.columns]
+    wh = Warehouse(spark, scratch)
+    wh.append_raw(PURCHASES, rows.select("*", *missing), "load")
+    file, = Path(wh.raw_load_path("purchases", "load")).glob("*.parquet")
+    group = pq.ParquetFile(file).metadata.row_group(0)
+    size = next(c.total_compressed_size for c in map(group.column, range(group.num_columns)) if c.path_in_schema == "game_id")
+    assert size < 1_000_000
+
+
 def test_stored_marts_are_laid_out_while_rows_are_narrow(spark, scratch):
     write_extracts(spark, scratch, {})
     full = FullLoad(spark, scratch)
