@@ -105,10 +105,11 @@ def mart_stage(wh: Warehouse, run_ts: dt.datetime, policy: JoinPolicy = JoinPoli
     tables = [MART_FACT[name] for name in names]
     events = _concurrently([lambda t=t: current_events(view.read_raw(BY_NAME[t]), t) for t in tables], parallel)
     current.update({table: rows for table, (rows, _) in zip(tables, events)})
+    users = current["users"] = current["users"].select("id", "country").persist()  # all three marts look users up
     frames = [BUILDERS[name](current, run_ts, policy, stored=True) for name in names]
     versions = _concurrently([lambda n=n, f=f: wh.write_mart_files(n, f, run_ts, by_month=True)
                               for n, f in zip(names, frames)], parallel)
-    for _, cached in events:
+    for cached in (users, *(repeated for _, repeated in events)):
         cached.unpersist()
 
     def publish(name: str, version: str) -> None:

@@ -11,7 +11,7 @@ from helpers import ts, write_extracts
 from strata.functions import columns as C
 from strata.operators import ingest, quality
 from strata.operators.joins import JoinPolicy, lookup
-from strata.operators.marts import BUILDERS, build_fact_purchases, build_fact_sessions
+from strata.operators.marts import BUILDERS, build_fact_purchases, build_fact_sessions, game_numbers
 from strata.operators.versions import current_events, latest_by_key
 from strata.plans import pipeline
 from strata.plans.views import FullLoad
@@ -154,6 +154,23 @@ def test_current_events_move_only_rows_with_several_versions(spark):
             cached.unpersist()
 
 
+def test_games_travel_as_numbers_and_keep_their_ids(spark, scratch):
+    ids = spark.range(300_000).select(F.concat(F.lit("game-"), "id").alias("id"))
+    clash = ids.groupBy(F.hash("id")).agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) = 2").first()["ids"]
+    known, made = [*clash, G1], ts("2023-01-01 00:00:00")
+    sold = [*known, "unknown", None]
+    tables = shop([(f"p{i}", U1, game, Decimal("1.00"), 0, "SEK", ts("2024-02-11 17:42:00")) for i, game in enumerate(sold)])
+    tables["games"] = [(game, f"Title of {game}", D1, 1, Decimal("1.00"), None, None, True, made, made) for game in known]
+    tables["users"] += [(f"user-{i}", f"user{i}", f"{i}@example.org", "SE", Decimal("0.00"), made) for i in range(4)]
+    folder = write_extracts(spark, scratch, tables)
+    assert [r["numbered"] for r in game_numbers(FullLoad(spark, folder, RUN).raw["games"]).collect()] == [G1]
+    want = sorted(((game, f"Title of {game}" if game in known else "") for game in sold), key=str)
+    for rows in (1_000_000, 3, 0):  # both lookups by broadcast, only that of games, and neither
+        policy = JoinPolicy(broadcast_rows=rows)
+        mart = BUILDERS["fact_purchases"](FullLoad(spark, folder, RUN, policy).current, RUN, policy, stored=True)
+        assert sorted(map(tuple, mart.where("currency = 'SEK'").select("game_id", "game_title").collect()), key=str) == want
+
+
 def test_ids_of_many_games_are_stored_once(spark, scratch):
     game = F.md5(F.pmod(F.xxhash64("id"), F.lit(30_000)).cast("string"))
     rows = spark.range(0, 120_000, 1, 1).select(F.col("id").cast("string").alias("id"), F.concat(game, F.lit("0000")).alias("game_id"))
