@@ -12,7 +12,7 @@ from strata.functions import columns as C
 from strata.operators import ingest, quality
 from strata.operators.joins import JoinPolicy, lookup
 from strata.operators.marts import BUILDERS, build_fact_purchases, build_fact_sessions, game_numbers
-from strata.operators.versions import current_events, latest_by_key
+from strata.operators.versions import current_events, current_stamps, latest_by_key
 from strata.plans import pipeline
 from strata.plans.views import FullLoad
 from strata.plans.warehouse import Warehouse
@@ -154,6 +154,16 @@ def test_current_events_move_only_rows_with_several_versions(spark):
             cached.unpersist()
 
 
+def test_an_increment_moves_no_ids_of_the_load_before_it(spark):
+    day = lambda load, ids: spark.range(*ids).select(F.col("id").cast("string").alias("id"), F.lit(load).alias("load"))
+    months, week, next_week = day(1, (0, 100)), day(2, (90, 105)), day(3, (90, 110))
+    stamps = lambda df: {load for load, in current_stamps(df, F.col("load")).select("load").distinct().collect()}
+    increment = months.union(week)
+    assert current_stamps(increment, F.col("load")) is increment
+    assert stamps(increment.union(next_week)) == {1, 3}  # the second load was repeated whole
+    assert stamps(week.union(day(3, (0, 100)))) == {2, 3}
+
+
 def test_games_travel_as_numbers_and_keep_their_ids(spark, scratch):
     ids = spark.range(300_000).select(F.concat(F.lit("game-"), "id").alias("id"))
     clash = ids.groupBy(F.hash("id")).agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) = 2").first()["ids"]
