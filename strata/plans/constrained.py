@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions import columns as C
 from strata.operators import quality
 from strata.operators.versions import latest_by_key
+from strata.plans.warehouse import WRITE_OPTIONS
 from strata.session import new_scratch_path, use_utc
 from strata.sources.files import Extracts
 from strata.tables import ALL_TABLES, BY_NAME, TableSpec
@@ -83,11 +84,11 @@ def load_constrained(tables: dict[str, DataFrame] | Extracts, out: str) -> DataF
     for spec in ALL_TABLES:  # a table comes after those that it refers to
         judged = judge(one_per_id(tables[spec.name], spec), spec, accepted)
         spark, path = judged.sparkSession, f"{out}/judged/{spec.name}"
-        judged.write.parquet(path)
+        judged.write.options(**WRITE_OPTIONS).parquet(path)
         judged = spark.read.schema(judged.schema).parquet(path)
         good = f"{out}/accepted/{spec.name}.parquet"
-        judged.where("kind = 'accepted'").select(*spec.columns).write.parquet(good)
-        judged.where("kind != 'accepted'").write.parquet(f"{out}/rejected/{spec.name}.parquet")
+        judged.where("kind = 'accepted'").select(*spec.columns).write.options(**WRITE_OPTIONS).parquet(good)
+        judged.where("kind != 'accepted'").write.options(**WRITE_OPTIONS).parquet(f"{out}/rejected/{spec.name}.parquet")
         accepted[spec.name] = spark.read.schema(BY_NAME[spec.name].source).parquet(good)
         counts.append(judged.agg(*(F.count_if(F.col("kind") == k).alias(k) for k in KINDS)).select(F.lit(spec.name).alias("table_name"), *KINDS))
     return reduce(DataFrame.unionByName, counts)

@@ -4,7 +4,9 @@ import datetime as dt
 import unicodedata
 from collections import Counter, defaultdict
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from helpers import ts, write_extracts
@@ -98,6 +100,12 @@ def test_constrained_load_passes_every_check_and_loses_no_row(spark, sf01, scrat
         assert r.accepted > 0 and sum(r[k] for k in constrained.KINDS) == len({str(x.id).lower() for x in source[r.table_name].select("id").collect()})
 
 
+def test_constrained_load_stores_rows_as_compactly_as_the_warehouse(spark, scratch):
+    constrained.load_constrained(Extracts(spark, write_extracts(spark, f"{scratch}/src", shop())), f"{scratch}/out")
+    groups = [g for f in Path(f"{scratch}/out").rglob("*.parquet") if f.is_file() for m in [pq.ParquetFile(f).metadata] for g in map(m.row_group, range(m.num_row_groups))]
+    assert {g.column(0).compression for g in groups} == {"ZSTD"}
+
+
 def figures(wh, run):
     found = defaultdict(lambda: (0, Decimal("0.00")))
     for r in wh.read_mart("fact_purchases", run_ts=run).collect():
